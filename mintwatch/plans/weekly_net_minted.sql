@@ -1,0 +1,20 @@
+-- Mints minus burns of the tracked token per label and UTC week, as a union of
+-- a mint leg and a burn leg (a row that is both appears in each leg).
+WITH tok AS (
+    SELECT chain, lower(contract_address) AS contract_address, label, lower(zero_address) AS zero_address
+    FROM tokens
+),
+mb AS (
+    SELECT k.label, t.amount, t.from_address = k.zero_address AS is_mint, t.to_address = k.zero_address AS is_burn,
+           DATE '1970-01-01' + CAST(floor(epoch(t.block_timestamp) / 86400) AS INTEGER) AS day
+    FROM transfers t
+    JOIN tok k ON t.chain = k.chain AND t.contract_address = k.contract_address
+),
+legs AS (
+    SELECT label, CAST(date_trunc('week', day) AS DATE) AS week, amount AS v FROM mb WHERE is_mint
+    UNION ALL
+    SELECT label, CAST(date_trunc('week', day) AS DATE) AS week, -amount AS v FROM mb WHERE is_burn
+)
+SELECT label, week, CAST(sum(v) AS DECIMAL(38, 6)) AS net_minted
+FROM legs
+GROUP BY label, week
