@@ -9,10 +9,13 @@ table as read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.plans import staking, supply
+from mintwatch.plans import publish, report, staking, supply
 from mintwatch.sources.ledger import open_folder
+from mintwatch.sources.storage import run_folder
 
 
 # ---------------------------------------------------------------- supply
@@ -176,3 +179,72 @@ def staking_share_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_exit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """vault_id, week, staked, vault_held, exit_held, gap."""
     return staking.vault_exit_reconciliation(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- report
+
+
+def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """report_week, seq, reply_to_seq, lines, text: the seven messages of the latest week."""
+    ledger = open_folder(spark, data_dir)
+    wording = report.Wording(asset=publish.asset_name(ledger))
+    return report.weekly_report(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger), wording=wording)
+
+
+def weekly_thread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run: tables and outbox written under the shared folder; the messages as stored."""
+    return publish.weekly_thread(open_folder(spark, data_dir), run_folder(spark, "weekly_thread"))
+
+
+def weekly_thread_previous_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly run with history taken from the week just before the latest."""
+    out = run_folder(spark, "weekly_thread_previous_week")
+    return publish.weekly_thread(open_folder(spark, data_dir), out, previous_week_only=True)
+
+
+def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every supply week, written to the outbox partition of its week."""
+    return publish.report_backfill(open_folder(spark, data_dir), run_folder(spark, "report_backfill"))
+
+
+def weekly_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply job: the weekly supply table as written."""
+    path = os.path.join(run_folder(spark, "weekly_supply_table"), "weekly_supply")
+    return publish.write_supply_table(open_folder(spark, data_dir), path)
+
+
+def weekly_staking_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staking job: the weekly staking table as written."""
+    path = os.path.join(run_folder(spark, "weekly_staking_table"), "weekly_staking")
+    return publish.write_staking_table(open_folder(spark, data_dir), path)
+
+
+def supply_change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """pos, label, week, line: message 2 of the report."""
+    return report.supply_change_lines(supply.weekly_supply(open_folder(spark, data_dir)))
+
+
+def dominance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """pos, line: message 1 of the report."""
+    return report.dominance_lines(supply.weekly_supply(open_folder(spark, data_dir)))
+
+
+def net_minted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """pos, label, line: message 3 of the report."""
+    return report.net_minted_lines(supply.latest_net_minted(supply.weekly_supply(open_folder(spark, data_dir))))
+
+
+def staking_change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, pos, line: message 5 of the report for every vault."""
+    return report.staking_change_lines(staking.weekly_staking_table(open_folder(spark, data_dir)))
+
+
+def compact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, net_minted_text, supply_text in the compact style."""
+    return report.compact_amounts(supply.weekly_supply(open_folder(spark, data_dir)))
+
+
+def percent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kind, name, week, value_text for supply changes, staking changes and APY."""
+    ledger = open_folder(spark, data_dir)
+    return report.percent_values(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))

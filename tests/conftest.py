@@ -17,18 +17,3 @@ def spark():
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mintwatch-ckpt-"))
     yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture(scope="session")
-def tiny() -> str:
-    return os.path.join(data_root(), "sf0.001")
