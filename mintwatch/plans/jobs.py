@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.plans import publish, report, staking, supply
+from mintwatch.plans import activity, approx, forecast, holders, publish, quality, report, staking, supply
 from mintwatch.sources.ledger import open_folder
 from mintwatch.sources.storage import run_folder
 
@@ -248,3 +248,120 @@ def percent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """kind, name, week, value_text for supply changes, staking changes and APY."""
     ledger = open_folder(spark, data_dir)
     return report.percent_values(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def monthly_mint_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, month, minted, burned, net_minted per UTC calendar month."""
+    return activity.monthly_mint_burn(open_folder(spark, data_dir))
+
+
+def supply_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, supply at the default instant (2025-06-30 23:59:59 UTC)."""
+    return activity.supply_as_of(open_folder(spark, data_dir))
+
+
+def mint_burn_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, mint_rows, burn_rows, minted, burned, supply, first_time, last_time."""
+    return activity.mint_burn_totals(open_folder(spark, data_dir))
+
+
+def weekly_mint_burn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, mint_rows, burn_rows, mint_receivers."""
+    return activity.weekly_mint_burn_counts(open_folder(spark, data_dir))
+
+
+def largest_mints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, rank, amount, block_timestamp, tx_hash, event_index, to_address: top ten mints per label."""
+    return activity.largest_mints(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- holders
+
+
+def holder_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, address, balance of every address that moved the tracked token."""
+    return holders.holder_balances(open_folder(spark, data_dir))
+
+
+def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, rank, address, balance, share_pct: twenty largest balances per label."""
+    return holders.top_holders(holders.holder_balances(open_folder(spark, data_dir)))
+
+
+def holder_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, address, week, net, balance for every week an address moved tokens."""
+    return holders.holder_balance_history(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, tx_hash, event_index, copies, deliveries, first_inserted, last_inserted."""
+    return quality.repeated_events(open_folder(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, week, rows, late_rows, max_delay_seconds with a one-day threshold."""
+    return quality.late_arrivals(open_folder(spark, data_dir))
+
+
+def address_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, column_name, bad_rows, missed_rows."""
+    return quality.address_case_audit(open_folder(spark, data_dir))
+
+
+def symbol_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, week, rows, amount of vault flows skipped for their symbol."""
+    return quality.symbol_mismatch_rows(open_folder(spark, data_dir))
+
+
+def null_amount_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, null_rows, all_null."""
+    return quality.null_amount_weeks(open_folder(spark, data_dir))
+
+
+def lookalike_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, contract_address, rows, symbols of contracts imitating the tracked symbol."""
+    return quality.lookalike_tokens(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_weekly_active_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, active_holders (HyperLogLog++, 1% relative standard deviation)."""
+    return approx.approx_weekly_active_holders(open_folder(spark, data_dir))
+
+
+def approx_transfer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, rows, p50, p90, p99 of ordinary transfer sizes."""
+    return approx.approx_transfer_quantiles(open_folder(spark, data_dir))
+
+
+def approx_vault_heavy_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, address, deposits for addresses with at least 1% of a vault's deposits."""
+    return approx.approx_vault_heavy_depositors(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- forecasts and anomalies
+
+
+def forecast_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, horizon, forecast_net_minted, lower, upper, fitted_weeks for the next four weeks."""
+    filled = supply.gap_filled_supply(supply.weekly_net_minted(open_folder(spark, data_dir)))
+    return forecast.forecast_weekly_net_minted(filled)
+
+
+def forecast_staking_apy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, week, forecast_staked, forecast_rewards, forecast_weekly_yield, forecast_apy_pct."""
+    return forecast.forecast_staking_apy(staking.gap_filled_staking(open_folder(spark, data_dir)))
+
+
+def mint_anomaly_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, net_minted, mean, sd, z for weeks far from the eight before."""
+    filled = supply.gap_filled_supply(supply.weekly_net_minted(open_folder(spark, data_dir)))
+    return forecast.mint_anomaly_weeks(filled)
