@@ -9,13 +9,17 @@ table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.plans import activity, approx, forecast, holders, publish, quality, report, staking, supply
+from mintwatch.plans import activity, approx, forecast, holders, incremental, publish, quality, report, staking, supply
+from mintwatch.sources import ingest
 from mintwatch.sources.ledger import open_folder
 from mintwatch.sources.storage import run_folder
+from mintwatch.streaming import ledger_streams
+from mintwatch.streaming.feed import transfer_feed
 
 
 # ---------------------------------------------------------------- supply
@@ -365,3 +369,87 @@ def mint_anomaly_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, week, net_minted, mean, sd, z for weeks far from the eight before."""
     filled = supply.gap_filled_supply(supply.weekly_net_minted(open_folder(spark, data_dir)))
     return forecast.mint_anomaly_weeks(filled)
+
+
+# ---------------------------------------------------------------- ingestion and incremental merges
+
+DEFAULT_MERGE_CUTOFF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+
+
+def _ingest_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    ledger = open_folder(spark, data_dir)
+    ledger_path, quarantine_path = ingest.paths(run_folder(spark, "ingest_transfers"))
+    ingest.load(ledger.transfers, ledger.tokens, ledger_path, quarantine_path, "delivery")
+    return ingest.read_ledger(spark, ledger_path), ingest.read_quarantine(spark, quarantine_path)
+
+
+def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after loading the delivered transfers: good rows, every column, plus week."""
+    return _ingest_once(spark, data_dir)[0]
+
+
+def quarantined_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, tx_hash, event_index, inserted_timestamp, reason of every bad delivered row."""
+    return _ingest_once(spark, data_dir)[1]
+
+
+def supply_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly supply stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
+    ledger = open_folder(spark, data_dir)
+    before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
+    store = incremental.WeeklySupplyStore(spark, run_folder(spark, "supply_incremental_merge"))
+    store.merge(before, "arrived-before-2025-09-01")
+    return store.merge(after, "arrived-from-2025-09-01")
+
+
+def staking_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly staking stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
+    ledger = open_folder(spark, data_dir)
+    before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
+    store = incremental.WeeklyStakingStore(spark, run_folder(spark, "staking_incremental_merge"))
+    store.merge(before, "arrived-before-2025-09-01")
+    return store.merge(after, "arrived-from-2025-09-01")
+
+
+# ---------------------------------------------------------------- streams over the transfer feed
+
+
+def _feed_ledger(spark: SparkSession, data_dir: str):
+    ledger = open_folder(spark, data_dir)
+    return ledger.with_transfers(transfer_feed(spark, data_dir, pattern="transfers.parquet"))
+
+
+def stream_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, net_minted kept up to date from the transfer feed."""
+    return ledger_streams.run_weekly_net_minted(_feed_ledger(spark, data_dir), run_folder(spark, "stream_weekly_net_minted"))
+
+
+def stream_weekly_stake_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, week, inflow, outflow, rewards kept up to date from the transfer feed."""
+    return ledger_streams.run_weekly_stake_flows(
+        _feed_ledger(spark, data_dir), run_folder(spark, "stream_weekly_stake_flows")
+    )
+
+
+def stream_latest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, last_week, supply kept up to date from the transfer feed."""
+    return ledger_streams.run_latest_supply(_feed_ledger(spark, data_dir), run_folder(spark, "stream_latest_supply"))
+
+
+def stream_mint_burn_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, minted, burned, net_minted, mint_rows, burn_rows with a 14-day watermark."""
+    return ledger_streams.run_mint_burn_watermarked(
+        _feed_ledger(spark, data_dir), run_folder(spark, "stream_mint_burn_watermarked")
+    )
+
+
+def stream_ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger loaded from the transfer feed, micro-batch by micro-batch."""
+    return ledger_streams.run_ingest(_feed_ledger(spark, data_dir), run_folder(spark, "stream_ingest_transfers"))[0]
+
+
+def stream_report_on_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox of reports written as weeks close in the transfer feed."""
+    return ledger_streams.run_report_on_week_close(
+        _feed_ledger(spark, data_dir), run_folder(spark, "stream_report_on_week_close")
+    )

@@ -207,6 +207,7 @@ def report_backfill(
     staking_table: DataFrame,
     vault_id: str = DEFAULT_VAULT,
     wording: Wording = Wording(),
+    report_weeks: DataFrame | None = None,
 ) -> DataFrame:
     """The report as it would have read at the end of every supply week.
 
@@ -214,9 +215,11 @@ def report_backfill(
     days, that is when its own week is W or earlier. Weekly sums, running
     balances and changes only look backwards, so the weekly tables restricted
     to weeks up to W are exactly the tables of that cut-off, and each report
-    is built from them without rescanning the ledger.
+    is built from them without rescanning the ledger. ``report_weeks``
+    limits the reports built (default: every supply week).
     """
-    report_weeks = supply.select(F.col("week").alias("report_week")).distinct()
+    if report_weeks is None:
+        report_weeks = supply.select(F.col("week").alias("report_week")).distinct()
     last = series.latest_value(supply)
     supply_by_report = assign_backfill(supply, report_weeks, last)
     vault_rows = staking_table.where(F.col("vault_id") == vault_id)
