@@ -192,7 +192,8 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """report_week, seq, reply_to_seq, lines, text: the seven messages of the latest week."""
     ledger = open_folder(spark, data_dir)
     wording = report.Wording(asset=publish.asset_name(ledger))
-    return report.weekly_report(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger), wording=wording)
+    weekly, table = publish.materialize(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))
+    return report.weekly_report(weekly, table, wording=wording)
 
 
 def weekly_thread(spark: SparkSession, data_dir: str) -> DataFrame:

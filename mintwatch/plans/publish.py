@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from mintwatch.plans import report, staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.storage import overwrite_partitions, read_table, replace_table
+from mintwatch.sources.storage import ensure_checkpoint_dir, overwrite_partitions, read_table, replace_table
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -33,6 +33,18 @@ OUTBOX_SCHEMA = T.StructType(
 )
 
 
+def materialize(*frames: DataFrame) -> tuple[DataFrame, ...]:
+    """Checkpoint small weekly tables to the shared folder before a report fans out over them.
+
+    The report reads each weekly table in a dozen small aggregations; a
+    reliable checkpoint computes the ledger scan once and cuts the lineage,
+    so a lost executor recomputes nothing upstream.
+    """
+    if frames:
+        ensure_checkpoint_dir(frames[0].sparkSession)
+    return tuple(f.checkpoint(eager=True) for f in frames)
+
+
 def asset_name(ledger: Ledger) -> str:
     symbols = sorted({r["symbol"] for r in ledger.tokens.rows if r.get("symbol")})
     return symbols[0] if symbols else "token"
