@@ -344,3 +344,290 @@ LEFT JOIN i ON d.vault_id = i.vault_id AND d.day = i.day
 LEFT JOIN o ON d.vault_id = o.vault_id AND d.day = o.day
 LEFT JOIN r ON d.vault_id = r.vault_id AND d.day = r.day"""
 )
+
+# Tracked rows (any transfer of the tracked contract) with label and zero address.
+_TRACKED = f"""
+tok AS (
+    SELECT chain, lower(contract_address) AS contract_address, label, lower(zero_address) AS zero_address
+    FROM tokens
+),
+tr AS (
+    SELECT k.label, k.zero_address, t.*, {_DAY} AS day, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+    FROM transfers t
+    JOIN tok k ON t.chain = k.chain AND t.contract_address = k.contract_address
+)"""
+
+_HOLDER_LEGS = (
+    _TRACKED
+    + """,
+hl AS (
+    SELECT label, week, to_address AS address, amount AS delta FROM tr WHERE to_address <> zero_address
+    UNION ALL
+    SELECT label, week, from_address AS address, -amount AS delta FROM tr WHERE from_address <> zero_address
+)"""
+)
+
+HOLDER_BALANCES = (
+    "WITH"
+    + _HOLDER_LEGS
+    + """
+SELECT label, address, CAST(coalesce(sum(delta), 0) AS DECIMAL(38, 6)) AS balance FROM hl GROUP BY label, address"""
+)
+
+TOP_HOLDERS = (
+    "WITH"
+    + _HOLDER_LEGS
+    + """,
+hb AS (SELECT label, address, CAST(coalesce(sum(delta), 0) AS DECIMAL(38, 6)) AS balance FROM hl GROUP BY label, address),
+pos AS (SELECT label, sum(CASE WHEN balance > 0 THEN balance END) AS positive FROM hb GROUP BY label),
+ranked AS (
+    SELECT label, address, balance,
+           row_number() OVER (PARTITION BY label ORDER BY balance DESC, address COLLATE "binary") AS rank
+    FROM hb
+)
+SELECT r.label, CAST(r.rank AS INTEGER) AS rank, r.address, r.balance,
+       CAST(r.balance AS DOUBLE) / NULLIF(CAST(p.positive AS DOUBLE), 0) * 100 AS share_pct
+FROM ranked r JOIN pos p ON r.label = p.label
+WHERE r.rank <= 20"""
+)
+
+HOLDER_BALANCE_HISTORY = (
+    "WITH"
+    + _HOLDER_LEGS
+    + """,
+hw AS (SELECT label, address, week, CAST(coalesce(sum(delta), 0) AS DECIMAL(38, 6)) AS net FROM hl GROUP BY 1, 2, 3)
+SELECT label, address, week, net,
+       CAST(sum(net) OVER (PARTITION BY label, address ORDER BY week) AS DECIMAL(38, 6)) AS balance
+FROM hw"""
+)
+
+MONTHLY_MINT_BURN = (
+    "WITH"
+    + _MINT_BURN
+    + """,
+m AS (SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM mb)
+SELECT label, month,
+       CAST(coalesce(sum(CASE WHEN is_mint THEN amount END), 0) AS DECIMAL(38, 6)) AS minted,
+       CAST(coalesce(sum(CASE WHEN is_burn THEN amount END), 0) AS DECIMAL(38, 6)) AS burned,
+       CAST(coalesce(sum(CASE WHEN is_mint THEN amount END), 0) - coalesce(sum(CASE WHEN is_burn THEN amount END), 0)
+            AS DECIMAL(38, 6)) AS net_minted
+FROM m GROUP BY label, month"""
+)
+
+SUPPLY_AS_OF = (
+    "WITH"
+    + _MINT_BURN
+    + """,
+cut AS (SELECT * FROM mb WHERE epoch(block_timestamp) <= epoch(TIMESTAMPTZ '2025-06-30 23:59:59+00')),
+legs AS (
+    SELECT label, amount AS v FROM cut WHERE is_mint
+    UNION ALL
+    SELECT label, -amount AS v FROM cut WHERE is_burn
+)
+SELECT label, CAST(coalesce(sum(v), 0) AS DECIMAL(38, 6)) AS supply FROM legs GROUP BY label"""
+)
+
+MINT_BURN_TOTALS = (
+    "WITH"
+    + _MINT_BURN
+    + """
+SELECT label,
+       count(*) FILTER (WHERE is_mint) AS mint_rows,
+       count(*) FILTER (WHERE is_burn) AS burn_rows,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_mint), 0) AS DECIMAL(38, 6)) AS minted,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_burn), 0) AS DECIMAL(38, 6)) AS burned,
+       CAST(coalesce(sum(amount) FILTER (WHERE is_mint), 0) - coalesce(sum(amount) FILTER (WHERE is_burn), 0)
+            AS DECIMAL(38, 6)) AS supply,
+       min(block_timestamp) AS first_time,
+       max(block_timestamp) AS last_time
+FROM mb GROUP BY label"""
+)
+
+WEEKLY_MINT_BURN_COUNTS = (
+    "WITH"
+    + _MINT_BURN
+    + """
+SELECT label, week,
+       count(*) FILTER (WHERE is_mint) AS mint_rows,
+       count(*) FILTER (WHERE is_burn) AS burn_rows,
+       count(DISTINCT to_address) FILTER (WHERE is_mint) AS mint_receivers
+FROM mb GROUP BY label, week"""
+)
+
+LARGEST_MINTS = (
+    "WITH"
+    + _MINT_BURN
+    + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY label ORDER BY amount DESC, block_timestamp, tx_hash, event_index,
+                                 inserted_timestamp) AS rank
+    FROM mb WHERE is_mint AND amount IS NOT NULL
+)
+SELECT label, CAST(rank AS INTEGER) AS rank, amount, block_timestamp, tx_hash, event_index, to_address
+FROM ranked WHERE rank <= 10"""
+)
+
+NULL_AMOUNT_WEEKS = (
+    "WITH"
+    + _MINT_BURN
+    + """
+SELECT label, week, count(*) FILTER (WHERE amount IS NULL) AS null_rows, bool_and(amount IS NULL) AS all_null
+FROM mb GROUP BY label, week HAVING count(*) FILTER (WHERE amount IS NULL) > 0"""
+)
+
+REPEATED_EVENTS = """
+SELECT chain, tx_hash, event_index, count(*) AS copies, count(DISTINCT inserted_timestamp) AS deliveries,
+       min(inserted_timestamp) AS first_inserted, max(inserted_timestamp) AS last_inserted
+FROM transfers GROUP BY chain, tx_hash, event_index HAVING count(*) > 1"""
+
+LATE_ARRIVALS = f"""
+WITH x AS (
+    SELECT t.chain, CAST(date_trunc('week', {_DAY}) AS DATE) AS week,
+           epoch_us(t.inserted_timestamp) - epoch_us(t.block_timestamp) AS delay
+    FROM transfers t
+)
+SELECT chain, week, count(*) AS rows, count(*) FILTER (WHERE delay > 86400000000) AS late_rows,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM x GROUP BY chain, week"""
+
+ADDRESS_CASE_AUDIT = """
+WITH known AS (
+    SELECT chain, lower(contract_address) AS address FROM tokens
+    UNION SELECT chain, lower(zero_address) FROM tokens
+    UNION SELECT chain, lower(vault_address) FROM vaults
+    UNION SELECT chain, lower(exit_address) FROM vaults
+    UNION SELECT chain, lower(reward_address) FROM vaults
+),
+vals AS (
+    SELECT chain, 'contract_address' AS column_name, contract_address AS v FROM transfers
+    UNION ALL SELECT chain, 'from_address', from_address FROM transfers
+    UNION ALL SELECT chain, 'to_address', to_address FROM transfers
+),
+bad AS (SELECT * FROM vals WHERE regexp_matches(v, '[A-F]'))
+SELECT b.chain, b.column_name, count(*) AS bad_rows,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM known k WHERE k.chain = b.chain AND k.address = lower(b.v)))
+           AS missed_rows
+FROM bad b GROUP BY b.chain, b.column_name"""
+
+SYMBOL_MISMATCH_ROWS = f"""
+WITH c AS (
+    SELECT v.vault_id, t.amount, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+    FROM transfers t
+    JOIN vaults v ON t.chain = v.chain AND t.contract_address = v.contract_address
+    WHERE (t.to_address = v.vault_address OR t.from_address = v.exit_address)
+      AND (t.symbol IS NULL OR t.symbol <> v.symbol)
+)
+SELECT vault_id, week, count(*) AS rows, CAST(coalesce(sum(amount), 0) AS DECIMAL(38, 6)) AS amount
+FROM c GROUP BY vault_id, week"""
+
+STAKING_SHARE_OF_SUPPLY = (
+    "WITH"
+    + _STAKING
+    + ","
+    + _GAP_FILLED.replace("tok AS (", "tok2 AS (", 1).replace("JOIN tok k", "JOIN tok2 k", 1)
+    + """
+SELECT t.vault_id, t.week, t.staked, g.supply AS chain_supply,
+       CASE WHEN g.supply > 0 THEN CAST(t.staked AS DOUBLE) / CAST(g.supply AS DOUBLE) * 100 END AS staked_share_pct
+FROM tbl t
+JOIN vaults v ON t.vault_id = v.vault_id
+LEFT JOIN tokens k ON k.chain = v.chain
+LEFT JOIN gsup g ON g.label = k.label AND g.week = t.week"""
+)
+
+VAULT_EXIT_RECONCILIATION = f"""
+WITH s AS (
+    SELECT v.vault_id, t.amount, t.from_address, t.to_address, v.vault_address, v.exit_address,
+           CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+    FROM transfers t
+    JOIN vaults v ON t.chain = v.chain AND t.contract_address = v.contract_address AND t.symbol = v.symbol
+),
+span AS (SELECT vault_id, min(week) AS first_week, max(week) AS last_week FROM s GROUP BY vault_id),
+grid AS (
+    SELECT vault_id, CAST(unnest(generate_series(first_week, last_week, INTERVAL 7 DAY)) AS DATE) AS week FROM span
+),
+d AS (
+    SELECT vault_id, week,
+           coalesce(sum(amount) FILTER (WHERE to_address = vault_address), 0)
+             - coalesce(sum(amount) FILTER (WHERE from_address = exit_address), 0) AS d_staked,
+           coalesce(sum(amount) FILTER (WHERE to_address = vault_address), 0)
+             - coalesce(sum(amount) FILTER (WHERE from_address = vault_address), 0) AS d_vault,
+           coalesce(sum(amount) FILTER (WHERE to_address = exit_address), 0)
+             - coalesce(sum(amount) FILTER (WHERE from_address = exit_address), 0) AS d_exit
+    FROM s GROUP BY vault_id, week
+),
+r AS (
+    SELECT g.vault_id, g.week,
+           CAST(sum(coalesce(d.d_staked, 0)) OVER w AS DECIMAL(38, 6)) AS staked,
+           CAST(sum(coalesce(d.d_vault, 0)) OVER w AS DECIMAL(38, 6)) AS vault_held,
+           CAST(sum(coalesce(d.d_exit, 0)) OVER w AS DECIMAL(38, 6)) AS exit_held
+    FROM grid g LEFT JOIN d ON g.vault_id = d.vault_id AND g.week = d.week
+    WINDOW w AS (PARTITION BY g.vault_id ORDER BY g.week)
+)
+SELECT vault_id, week, staked, vault_held, exit_held, CAST(staked - vault_held - exit_held AS DECIMAL(38, 6)) AS gap
+FROM r"""
+
+
+def _percent(x: str) -> str:
+    """The report's percent style in DuckDB: two decimals, one trailing zero dropped, sign kept."""
+    return (
+        f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'n/a' ELSE "
+        f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || regexp_replace(printf('%.2f', abs({x})), '0$', '') || '%' END"
+    )
+
+
+def _compact(x: str) -> str:
+    """The report's compact style in DuckDB for amounts with at most six decimals."""
+    v = f"CAST({x} AS DOUBLE)"
+    plain = f"regexp_replace(regexp_replace(printf('%.6f', {v}), '0+$', ''), '\\.$', '.0')"
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'n/a' "
+        f"WHEN {v} >= 1e9 THEN printf('%.1fB', {v} / 1e9) "
+        f"WHEN {v} >= 1e6 THEN printf('%.1fM', {v} / 1e6) "
+        f"WHEN {v} >= 1e3 THEN printf('%.1fk', {v} / 1e3) "
+        f"ELSE {plain} END"
+    )
+
+
+COMPACT_AMOUNTS = (
+    "WITH"
+    + _SUPPLY
+    + f"""
+SELECT label, week, {_compact('net_minted')} AS net_minted_text, {_compact('supply')} AS supply_text FROM sup"""
+)
+
+PERCENT_VALUES = (
+    "WITH"
+    + _SUPPLY
+    + ","
+    + _STAKING
+    + f"""
+SELECT 'supply_change' AS kind, label AS name, week, {_percent('supply_change_pct')} AS value_text FROM chg
+UNION ALL
+SELECT 'staked_change', vault_id, week, {_percent('staked_change_pct')} FROM tbl
+UNION ALL
+SELECT 'apy', vault_id, week, {_percent('apy_pct')} FROM tbl"""
+)
+
+SUPPLY_CHANGE_LINES = (
+    "WITH"
+    + _SUPPLY
+    + f"""
+SELECT CAST(row_number() OVER (ORDER BY label COLLATE "binary", week) AS INTEGER) AS pos, label, week,
+       label || ': ' || {_percent('supply_change_pct')} AS line
+FROM chg WHERE week < (SELECT max(week) FROM chg)"""
+)
+
+NET_MINTED_LINES = (
+    "WITH"
+    + _SUPPLY
+    + f""",
+lw AS (SELECT max(week) AS w FROM sup),
+labels AS (SELECT DISTINCT label FROM sup),
+lm AS (
+    SELECT l.label, s.label IS NULL AS absent, coalesce(s.net_minted, 0) AS net_minted
+    FROM labels l CROSS JOIN lw LEFT JOIN sup s ON s.label = l.label AND s.week = lw.w
+)
+SELECT CAST(row_number() OVER (ORDER BY label COLLATE "binary") AS INTEGER) AS pos, label,
+       label || ': ' || CASE WHEN absent THEN '0' ELSE {_compact('net_minted')} END AS line
+FROM lm"""
+)
