@@ -12,6 +12,13 @@ Two write modes cover the jobs:
 * partition overwrite: only the partitions present in the new rows are
   replaced (``partitionOverwriteMode=dynamic``); others are left untouched,
   so rewriting one report week or one load is idempotent.
+
+Partitioned writes first rebalance rows by the partition columns (the
+``REBALANCE`` hint). Each output partition is then written by few tasks
+instead of every input task writing a small file into every partition, and
+adaptive execution splits a partition value that holds a large share of the
+rows across several tasks and merges small ones, so one hot chain-day does
+not become a single straggling writer.
 """
 
 from __future__ import annotations
@@ -52,16 +59,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole table at ``path``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
