@@ -227,6 +227,25 @@ SELECT week, label, supply, CAST(supply AS DOUBLE) / NULLIF(CAST(total AS DOUBLE
 FROM last, tot"""
 )
 
+# Gap-filled weeks whose net minted lies more than three population standard
+# deviations from the mean of the eight weeks before it.
+MINT_ANOMALY_WEEKS = (
+    "WITH"
+    + _GAP_FILLED
+    + """,
+scored AS (
+    SELECT label, week, CAST(coalesce(net_minted, 0) AS DECIMAL(38, 6)) AS net_minted,
+           CAST(coalesce(net_minted, 0) AS DOUBLE) AS y,
+           count(*) OVER w8 AS n,
+           avg(CAST(coalesce(net_minted, 0) AS DOUBLE)) OVER w8 AS mean,
+           stddev_pop(CAST(coalesce(net_minted, 0) AS DOUBLE)) OVER w8 AS sd
+    FROM filled
+    WINDOW w8 AS (PARTITION BY label ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+)
+SELECT label, week, net_minted, mean, sd, (y - mean) / sd AS z
+FROM scored WHERE n = 8 AND sd > 0 AND abs(y - mean) > 3 * sd"""
+)
+
 WEEKLY_SUPPLY_TABLE = "WITH" + _SUPPLY + "\nSELECT label, week, net_minted, supply, supply_change_pct FROM chg"
 
 WEEKLY_STAKE_INFLOW = (
