@@ -33,43 +33,51 @@ def change_pct(value: str, keys: list[str], order: str) -> Column:
 
 
 def latest_value(df: DataFrame, period: str = "week") -> Column:
-    """The largest period of ``df`` as a scalar subquery, computed once per query."""
+    """The largest period of ``df`` as a scalar subquery.
+
+    The optimizer plans the subquery as its own scan of whatever ``df`` is
+    built from, so use it only on stored or checkpointed tables; on a series
+    computed from the ledger, :func:`with_latest` reuses the one scan.
+    """
     return df.agg(F.max(period)).scalar()
 
 
 def with_latest(df: DataFrame, period: str = "week", keys: list[str] | None = None) -> DataFrame:
     """Attach ``latest``: the largest period overall, or per key when ``keys`` are given.
 
-    The overall maximum is a scalar subquery; per-key maxima are a small
-    aggregate joined back on the keys.
+    The maximum is a window over the series itself, so the series is computed
+    once and the maximum rides along with it. Without keys the window has a
+    single partition; a series has one row per key and period (chains or
+    vaults times weeks), so that partition stays small however large the
+    ledger grows.
     """
-    if keys:
-        latest = df.groupBy(*keys).agg(F.max(period).alias("latest"))
-        return df.join(latest, keys)
-    return df.withColumn("latest", latest_value(df, period))
+    return df.withColumn("latest", F.max(period).over(Window.partitionBy(*(keys or []))))
 
 
 def latest_rows(df: DataFrame, period: str = "week", keys: list[str] | None = None) -> DataFrame:
     """All rows at the largest period (overall, or per key)."""
-    if not keys:
-        return df.where(F.col(period) == latest_value(df, period))
     return with_latest(df, period, keys).where(F.col(period) == F.col("latest")).drop("latest")
 
 
 def earlier_rows(df: DataFrame, period: str = "week", keys: list[str] | None = None) -> DataFrame:
     """All rows strictly before the largest period (overall, or per key)."""
-    if not keys:
-        return df.where(F.col(period) < latest_value(df, period))
     return with_latest(df, period, keys).where(F.col(period) < F.col("latest")).drop("latest")
 
 
-def week_grid(starts: DataFrame, key: str, first: str, last: str, name: str = "week") -> DataFrame:
-    """Every Monday from ``first`` to ``last`` per key, one row each.
+def fill_weeks(df: DataFrame, keys: list[str], last: Column | None = None, period: str = "week") -> DataFrame:
+    """Every Monday from each key's first row to ``last`` (default: the key's own last row).
 
-    The grid has one row per key and week, so it grows with the time span
-    covered, not with the number of transfers.
+    Each row is expanded to the weeks before the key's next row (or up to
+    ``last`` for its final row), so the series is read once and no grid is
+    joined back to it. ``observed`` is true on the row's own week; the added
+    quiet weeks repeat the row's other columns, which callers replace. A key
+    gets one row per week it spans, however many transfers the ledger holds.
     """
-    return starts.select(
-        key,
-        F.explode(F.sequence(F.col(first), F.col(last), F.expr("INTERVAL 7 DAYS"))).alias(name),
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
+    end = F.coalesce(F.date_sub(following, 7), last if last is not None else F.col(period))
+    bounded = df.withColumn("_end", end)
+    weeks = F.sequence(F.col(period), F.col("_end"), F.expr("INTERVAL 7 DAYS"))
+    expanded = bounded.select("*", F.explode(weeks).alias("_filled")).drop("_end")
+    return expanded.withColumn("observed", F.col("_filled") == F.col(period)).drop(period).withColumnRenamed(
+        "_filled", period
     )

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.functions.ratios import compounded_pct, safe_ratio
-from mintwatch.operators import series
 from mintwatch.sources.schemas import AMOUNT
 
 FIT_WEEKS = 12
@@ -38,29 +37,30 @@ def forecast_weekly_net_minted(filled: DataFrame, fit_weeks: int = FIT_WEEKS, ho
     label's last ``fit_weeks`` weeks, x counted in weeks since the label's
     first week.
     """
+    by_label = Window.partitionBy("label")
     base = filled.select(
         "label",
         "week",
         F.coalesce(F.col("net_minted"), F.lit(0)).cast("double").alias("y"),
-        F.row_number().over(Window.partitionBy("label").orderBy("week")).cast("double").alias("x"),
+        F.row_number().over(by_label.orderBy("week")).cast("double").alias("x"),
     )
-    recent = series.latest_rows(base, "week", ["label"]).select("label", F.col("week").alias("last_week"), F.col("x").alias("last_x"))
-    tail = base.join(recent, "label").where(F.col("x") > F.col("last_x") - F.lit(fit_weeks))
-    fit = tail.groupBy("label", "last_week", "last_x").agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.avg("y").alias("mean_y"),
-        F.count(F.lit(1)).alias("fitted_weeks"),
-    )
-    slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    intercept = F.coalesce(F.col("intercept"), F.col("mean_y"))
-    residual = tail.join(fit, ["label", "last_week", "last_x"]).groupBy("label").agg(
-        F.coalesce(F.stddev_pop(F.col("y") - (intercept + slope * F.col("x"))), F.lit(0.0)).alias("sd")
+    ends = base.select("*", F.max("x").over(by_label).alias("last_x"), F.max("week").over(by_label).alias("last_week"))
+    tail = ends.where(F.col("x") > F.col("last_x") - F.lit(fit_weeks))
+    line = tail.select(
+        "*",
+        F.coalesce(F.regr_slope("y", "x").over(by_label), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("y", "x").over(by_label), F.avg("y").over(by_label)).alias("intercept"),
     )
-    steps = fit.join(residual, "label").select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    fit = line.groupBy("label").agg(
+        F.max("last_week").alias("last_week"),
+        F.max("last_x").alias("last_x"),
+        F.max("slope").alias("slope"),
+        F.max("intercept").alias("intercept"),
+        F.count(F.lit(1)).alias("fitted_weeks"),
+        F.coalesce(F.stddev_pop(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))), F.lit(0.0)).alias("sd"),
     )
-    point = intercept + slope * (F.col("last_x") + F.col("horizon"))
+    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    point = F.col("intercept") + F.col("slope") * (F.col("last_x") + F.col("horizon"))
     return steps.select(
         "label",
         F.date_add("last_week", F.col("horizon") * 7).alias("week"),

@@ -235,16 +235,13 @@ def _positions(df: DataFrame, group: list[str], order: list[str], first_pos: int
 
 
 def supply_change_lines(supply: DataFrame) -> DataFrame:
-    """``pos, label, week, line`` of message 2, numbered by label then week."""
-    earlier = series.earlier_rows(supply)
-    within = _positions(earlier, ["label"], ["week"]).withColumnRenamed("pos", "pos_in_label")
-    counts = earlier.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.withColumn(
-        "offset",
-        F.coalesce(F.sum("n").over(Window.orderBy("label").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    return within.join(F.broadcast(offsets.select("label", "offset")), "label").select(
-        (F.col("offset") + F.col("pos_in_label")).cast("int").alias("pos"),
+    """``pos, label, week, line`` of message 2, numbered by label then week.
+
+    The numbering window has one partition, over the earlier chain-weeks of
+    the weekly series: chains times weeks, however large the ledger.
+    """
+    return _positions(series.earlier_rows(supply), [], ["label", "week"]).select(
+        "pos",
         "label",
         "week",
         F.concat_ws(": ", "label", percent_text("supply_change_pct")).alias("line"),
@@ -271,18 +268,20 @@ def net_minted_lines(latest_net: DataFrame) -> DataFrame:
 
 
 def staking_change_lines(staking_table: DataFrame) -> DataFrame:
-    """``vault_id, pos, line`` of message 5 for every vault."""
-    with_latest = series.with_latest(staking_table, "week", ["vault_id"])
-    head = with_latest.where(F.col("week") == F.col("latest")).select(
-        "vault_id", F.lit(1).alias("pos"), compact_text("net_staked").alias("line")
-    )
-    earlier = with_latest.where(F.col("week") < F.col("latest"))
-    weeks = _positions(earlier, ["vault_id"], ["week"], first_pos=2).select(
+    """``vault_id, pos, line`` of message 5 for every vault.
+
+    The latest week gives line 1 (its net staked); earlier weeks follow in
+    order from line 2, numbered by one window over the vault's weeks.
+    """
+    latest = F.col("week") == F.col("latest")
+    order = F.row_number().over(Window.partitionBy("vault_id").orderBy("week"))
+    return series.with_latest(staking_table, "week", ["vault_id"]).select(
         "vault_id",
-        "pos",
-        F.concat(F.lit("Week "), _week_text("week"), F.lit(": "), percent_text("staked_change_pct")).alias("line"),
+        F.when(latest, F.lit(1)).otherwise(order + F.lit(1)).cast("int").alias("pos"),
+        F.when(latest, compact_text("net_staked"))
+        .otherwise(F.concat(F.lit("Week "), _week_text("week"), F.lit(": "), percent_text("staked_change_pct")))
+        .alias("line"),
     )
-    return head.unionByName(weeks)
 
 
 def compact_amounts(supply: DataFrame) -> DataFrame:

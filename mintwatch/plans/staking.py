@@ -87,19 +87,27 @@ def reward_gap_weeks(ledger: Ledger) -> DataFrame:
 
 
 def _snapshot(table: DataFrame, earliest: bool) -> DataFrame:
-    latest = series.with_latest(table, "week", KEY).withColumnRenamed("latest", "latest_week")
-    current = latest.where(F.col("week") == F.col("latest_week")).select(
-        "vault_id", "latest_week", "staked", "net_staked", "staked_change_pct"
-    )
-    before = latest.where(F.col("week") < F.col("latest_week"))
+    """One aggregation per vault over its kept weeks.
+
+    The latest week's values are ``max_by(..., week)``; the history values
+    are picked over the earlier weeks only, by ordering on a week that is
+    null for the latest row (``min_by``/``max_by`` skip null orderings), so
+    the series is read once with no self-join.
+    """
+    earlier_week = F.when(F.col("week") < F.col("latest"), F.col("week"))
     pick = F.min_by if earliest else F.max_by
-    history = before.groupBy("vault_id").agg(
-        pick("week", "week").alias("rewards_week"),
-        pick("rewards", "week").alias("rewards"),
-        pick("apy_pct", "week").alias("apy_pct"),
-    )
-    return current.join(history, "vault_id", "left").select(
-        "vault_id", "latest_week", "staked", "net_staked", "staked_change_pct", "rewards_week", "rewards", "apy_pct"
+    return (
+        series.with_latest(table, "week", KEY)
+        .groupBy("vault_id")
+        .agg(
+            F.max("week").alias("latest_week"),
+            F.max_by("staked", "week").alias("staked"),
+            F.max_by("net_staked", "week").alias("net_staked"),
+            F.max_by("staked_change_pct", "week").alias("staked_change_pct"),
+            pick("week", earlier_week).alias("rewards_week"),
+            pick("rewards", earlier_week).alias("rewards"),
+            pick("apy_pct", earlier_week).alias("apy_pct"),
+        )
     )
 
 
@@ -116,14 +124,11 @@ def staking_snapshot_previous_week(table: DataFrame) -> DataFrame:
 def gap_filled_staking(ledger: Ledger) -> DataFrame:
     """Every Monday from a vault's first to last flow week, balances carried through quiet weeks."""
     weekly = weekly_vault_flows(ledger)
-    spans = weekly.groupBy("vault_id").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
-    grid = series.week_grid(spans, "vault_id", "first_week", "last_week")
-    observed = weekly.select("vault_id", "week", "net_staked", "rewards", "has_reward", F.lit(True).alias("observed"))
-    filled = grid.join(observed, ["vault_id", "week"], "left").select(
+    filled = series.fill_weeks(weekly, KEY).select(
         "vault_id",
         "week",
         F.when(F.col("observed"), F.col("net_staked")).otherwise(F.lit(0)).cast(AMOUNT).alias("net_staked"),
-        F.when(F.col("has_reward"), F.col("rewards")).cast(AMOUNT).alias("rewards"),
+        F.when(F.col("observed") & F.col("has_reward"), F.col("rewards")).cast(AMOUNT).alias("rewards"),
     )
     with_balance = filled.withColumn("staked", series.running_sum("net_staked", KEY, "week").cast(AMOUNT))
     yield_ = F.when(F.col("staked") > 0, safe_ratio(F.col("rewards"), F.col("staked")))
@@ -185,14 +190,12 @@ def vault_exit_reconciliation(ledger: Ledger) -> DataFrame:
         F.sum(F.when(F.col("vault_sends"), amount)).alias("vault_sent"),
         F.sum(F.when(F.col("exit_receives"), amount)).alias("exit_received"),
     )
-    spans = weekly.groupBy("vault_id").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
-    grid = series.week_grid(spans, "vault_id", "first_week", "last_week")
     z = F.lit(0)
 
     def c(name: str):
-        return F.coalesce(F.col(name), z)
+        return F.when(F.col("observed"), F.coalesce(F.col(name), z)).otherwise(z)
 
-    filled = grid.join(weekly, ["vault_id", "week"], "left").select(
+    filled = series.fill_weeks(weekly, KEY).select(
         "vault_id",
         "week",
         (c("in_sum") - c("out_sum")).alias("d_staked"),

@@ -83,13 +83,13 @@ def chain_dominance(supply: DataFrame) -> DataFrame:
 
 def latest_net_minted(supply: DataFrame) -> DataFrame:
     """Latest-week net minted of every label ever seen; 0 and ``absent`` when quiet then."""
-    latest = series.latest_value(supply)
-    in_latest = F.col("week") == latest
-    per_label = supply.groupBy("label").agg(
+    in_latest = F.col("week") == F.col("latest")
+    per_label = series.with_latest(supply).groupBy("label").agg(
+        F.max("latest").alias("week"),
         F.coalesce(F.sum(F.when(in_latest, F.col("net_minted"))), F.lit(0)).cast(AMOUNT).alias("net_minted"),
         (~F.bool_or(in_latest)).alias("absent"),
     )
-    return per_label.select("label", latest.alias("week"), "net_minted", "absent")
+    return per_label.select("label", "week", "net_minted", "absent")
 
 
 def negative_supply_weeks(supply: DataFrame) -> DataFrame:
@@ -102,11 +102,7 @@ def gap_filled_supply(net: DataFrame) -> DataFrame:
 
     A quiet week has net 0 and carries the balance; an observed null net stays null.
     """
-    latest = series.latest_value(net)
-    starts = net.groupBy("label").agg(F.min("week").alias("first_week")).withColumn("last_week", latest)
-    grid = series.week_grid(starts, "label", "first_week", "last_week")
-    observed = net.select("label", "week", "net_minted", F.lit(True).alias("observed"))
-    filled = grid.join(observed, ["label", "week"], "left").select(
+    filled = series.fill_weeks(series.with_latest(net), ["label"], F.col("latest")).select(
         "label",
         "week",
         F.when(F.col("observed"), F.col("net_minted")).otherwise(F.lit(0)).cast(AMOUNT).alias("net_minted"),

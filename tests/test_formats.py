@@ -1,6 +1,7 @@
 """Compact and percent text against the report's rules, plus a brute-force check against Python."""
 
 import math
+import os
 import random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.format import absent_or_compact, compact_text, percent_text
 from mintwatch.functions.time import utc_week
+from mintwatch.plans import jobs
 
 
 def _compact_python(x):
@@ -98,3 +100,19 @@ def test_week_is_utc_monday_whatever_the_session_zone(spark):
 def test_sum_over_null_amounts_stays_null(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "k int, a decimal(38,6)")
     assert df.groupBy("k").agg(F.sum("a")).collect()[0][1] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staking_change_lines_match_a_loop_over_the_table(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    table = jobs.weekly_staking_table(spark, path).collect()
+    want = {}
+    for vault in {r["vault_id"] for r in table}:
+        rows = sorted((r for r in table if r["vault_id"] == vault), key=lambda r: r["week"])
+        last = rows[-1]
+        net = None if last["net_staked"] is None else float(last["net_staked"])
+        want[(vault, 1)] = _compact_python(net)
+        for pos, r in enumerate(rows[:-1], start=2):
+            want[(vault, pos)] = f"Week {r['week'].isoformat()}: {_percent_python(r['staked_change_pct'])}"
+    got = {(r["vault_id"], r["pos"]): r["line"] for r in jobs.staking_change_lines(spark, path).collect()}
+    assert got == want
