@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from mintwatch.functions.format import absent_or_compact, compact_text, percent_text
 from mintwatch.functions.ratios import share_pct
 from mintwatch.operators import series
-from mintwatch.plans.supply import chain_dominance
 
 MESSAGES = 7
 DEFAULT_VAULT = "sv-main"
@@ -249,15 +248,27 @@ def supply_change_lines(supply: DataFrame) -> DataFrame:
 
 
 def dominance_lines(supply: DataFrame) -> DataFrame:
-    """``pos, line`` of message 1: the total, then one share per active chain."""
-    latest = series.latest_rows(supply)
-    total = latest.agg(F.coalesce(F.sum("supply"), F.lit(0)).alias("total_supply")).select(
-        F.lit(1).alias("pos"), compact_text("total_supply").alias("line")
+    """``pos, line`` of message 1: the total, then one share per active chain.
+
+    One pass over the latest week's rows: the total is a window sum over
+    them (one row per active chain), and the first chain's row also emits
+    the total line, so the series is not read twice. An empty series has
+    no latest week and gives no lines.
+    """
+    everything = Window.partitionBy()
+    latest = series.latest_rows(supply).select(
+        "label",
+        "supply",
+        F.coalesce(F.sum("supply").over(everything), F.lit(0)).alias("total_supply"),
+        (F.row_number().over(everything.orderBy("label")) + F.lit(1)).cast("int").alias("pos"),
     )
-    shares = _positions(chain_dominance(supply), [], ["label"], first_pos=2).select(
-        "pos", F.concat_ws(": ", "label", percent_text("share_pct")).alias("line")
+    share_line = F.struct(
+        F.col("pos").alias("pos"),
+        F.concat_ws(": ", "label", percent_text(share_pct(F.col("supply"), F.col("total_supply")))).alias("line"),
     )
-    return total.unionByName(shares)
+    total_line = F.struct(F.lit(1).alias("pos"), compact_text("total_supply").alias("line"))
+    lines = F.when(F.col("pos") == 2, F.array(total_line, share_line)).otherwise(F.array(share_line))
+    return latest.select(F.inline(lines))
 
 
 def net_minted_lines(latest_net: DataFrame) -> DataFrame:

@@ -116,3 +116,19 @@ def test_staking_change_lines_match_a_loop_over_the_table(spark, folder):
             want[(vault, pos)] = f"Week {r['week'].isoformat()}: {_percent_python(r['staked_change_pct'])}"
     got = {(r["vault_id"], r["pos"]): r["line"] for r in jobs.staking_change_lines(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dominance_lines_match_a_loop_over_the_latest_week(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    weekly = jobs.weekly_supply(spark, path).collect()
+    latest = max(r["week"] for r in weekly)
+    rows = sorted((r for r in weekly if r["week"] == latest), key=lambda r: r["label"])
+    supplies = [r["supply"] for r in rows if r["supply"] is not None]
+    total = float(sum(supplies)) if supplies else 0.0
+    want = {1: _compact_python(total)}
+    for pos, r in enumerate(rows, start=2):
+        share = None if r["supply"] is None or total == 0 else float(r["supply"]) / total * 100
+        want[pos] = f"{r['label']}: {_percent_python(share)}"
+    got = {r["pos"]: r["line"] for r in jobs.dominance_lines(spark, path).collect()}
+    assert got == want
