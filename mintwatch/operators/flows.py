@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintwatch.functions.time import utc_day, utc_week
+from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT
 
@@ -140,3 +141,59 @@ def vault_flow_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
             F.bool_or("is_reward").alias("has_reward"),
         )
     )
+
+
+def registry_addresses(ledger: Ledger) -> list[str]:
+    """Every address a supply or staking rule compares with: zero, vault, exit and reward addresses."""
+    vaults = ledger.vaults
+    found = set(ledger.tokens.zero_addresses)
+    for column in ("vault_address", "exit_address", "reward_address"):
+        found |= set(vaults.values(column))
+    return sorted(found)
+
+
+def compact_for_series(ledger: Ledger) -> Ledger:
+    """The ledger reduced, in one scan, to what the supply and staking series read.
+
+    Rows of a tracked token or a vault token that touch a registry address
+    are grouped by chain, contract, symbol, UTC day, sender and recipient,
+    where every address that is not a registry address becomes the empty
+    string. ``amount`` is the group's sum (null when all its amounts are
+    null) and ``block_timestamp`` the start of the day. Comparisons with
+    registry addresses, signed sums and whether a day has a row are all
+    unchanged, so daily and weekly supply and staking series computed from
+    the result equal those from the full ledger. Row counts, exact times and
+    holder addresses are not kept, so holder, count and audit jobs must read
+    the full ledger. The result has one row per chain, token, day and pair
+    of roles, however many transfers there are, which lets a report run scan
+    the ledger once for both series.
+    """
+    roles = registry_addresses(ledger)
+
+    def role(column: str) -> Column:
+        return F.when(F.col(column).isin(roles), F.col(column)).otherwise(F.lit("")).alias(column)
+
+    scan = ledger.tokens.scan_filter() | ledger.vaults.scan_filter(touching_only=True)
+    touches = F.col("from_address").isin(roles) | F.col("to_address").isin(roles)
+    grouped = (
+        ledger.transfers.where(scan & touches)
+        .groupBy(
+            "chain",
+            "contract_address",
+            "symbol",
+            utc_day("block_timestamp").alias("day"),
+            role("from_address"),
+            role("to_address"),
+        )
+        .agg(F.sum("amount").cast(AMOUNT).alias("amount"))
+    )
+    day_start = F.timestamp_seconds(F.unix_date("day").cast("long") * F.lit(86_400))
+    columns = []
+    for field in schemas.TRANSFERS.fields:
+        if field.name == "block_timestamp":
+            columns.append(day_start.alias(field.name))
+        elif field.name in grouped.columns:
+            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return ledger.with_transfers(grouped.select(*columns))

@@ -175,9 +175,9 @@ def vault_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staking_share_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """vault_id, week, staked, chain_supply, staked_share_pct."""
-    ledger = open_folder(spark, data_dir)
-    filled = supply.gap_filled_supply(supply.weekly_net_minted(ledger))
-    return staking.staking_share_of_supply(staking.weekly_staking_table(ledger), filled, ledger)
+    view = publish.series_view(open_folder(spark, data_dir))
+    filled = supply.gap_filled_supply(supply.weekly_net_minted(view))
+    return staking.staking_share_of_supply(staking.weekly_staking_table(view), filled, view)
 
 
 def vault_exit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +192,8 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """report_week, seq, reply_to_seq, lines, text: the seven messages of the latest week."""
     ledger = open_folder(spark, data_dir)
     wording = report.Wording(asset=publish.asset_name(ledger))
-    weekly, table = publish.materialize(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))
+    view = publish.series_view(ledger)
+    weekly, table = publish.materialize(supply.weekly_supply(view), staking.weekly_staking_table(view))
     return report.weekly_report(weekly, table, wording=wording)
 
 
@@ -251,8 +252,8 @@ def compact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """kind, name, week, value_text for supply changes, staking changes and APY."""
-    ledger = open_folder(spark, data_dir)
-    return report.percent_values(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))
+    view = publish.series_view(open_folder(spark, data_dir))
+    return report.percent_values(supply.weekly_supply(view), staking.weekly_staking_table(view))
 
 
 # ---------------------------------------------------------------- activity

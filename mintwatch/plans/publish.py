@@ -1,7 +1,7 @@
 """Publishing runs: weekly tables and the report outbox.
 
-A run reads the ledger and registries, writes the weekly supply and staking
-tables (each replaced as a whole), reads them back, and writes the seven
+A run reads the ledger and registries once (see :func:`series_view`), writes
+the weekly supply and staking tables (each replaced as a whole), reads them back, and writes the seven
 report messages to an outbox partitioned by ``report_week``. Rewriting a
 report week replaces its seven rows and leaves other weeks untouched, and a
 stopped run can simply be started again. Reading the weekly tables back cuts
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mintwatch.operators import flows
 from mintwatch.plans import report, staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
@@ -45,6 +46,18 @@ def materialize(*frames: DataFrame) -> tuple[DataFrame, ...]:
     return tuple(f.checkpoint(eager=True) for f in frames)
 
 
+def series_view(ledger: Ledger) -> Ledger:
+    """The role-compacted ledger, checkpointed to the shared folder.
+
+    One scan of the ledger feeds both the supply and the staking tables of
+    a run; everything after it reads a table with one row per chain, token,
+    day and pair of registry roles.
+    """
+    compact = flows.compact_for_series(ledger)
+    ensure_checkpoint_dir(ledger.spark)
+    return compact.with_transfers(compact.transfers.checkpoint(eager=True))
+
+
 def asset_name(ledger: Ledger) -> str:
     symbols = sorted({r["symbol"] for r in ledger.tokens.rows if r.get("symbol")})
     return symbols[0] if symbols else "token"
@@ -78,8 +91,9 @@ def weekly_thread(
     previous_week_only: bool = False,
 ) -> DataFrame:
     """The whole weekly run; returns the seven messages of the report week as stored."""
-    supply_table = write_supply_table(ledger, os.path.join(out_dir, "weekly_supply"))
-    staking_table = write_staking_table(ledger, os.path.join(out_dir, "weekly_staking"))
+    view = series_view(ledger)
+    supply_table = write_supply_table(view, os.path.join(out_dir, "weekly_supply"))
+    staking_table = write_staking_table(view, os.path.join(out_dir, "weekly_staking"))
     wording = report.Wording(asset=asset_name(ledger))
     messages = report.weekly_report(supply_table, staking_table, vault_id, wording, previous_week_only)
     outbox = os.path.join(out_dir, "outbox")
@@ -90,8 +104,9 @@ def weekly_thread(
 
 def report_backfill(ledger: Ledger, out_dir: str, vault_id: str = report.DEFAULT_VAULT) -> DataFrame:
     """Rebuild the report of every supply week into the outbox; returns the outbox."""
-    supply_table = write_supply_table(ledger, os.path.join(out_dir, "weekly_supply"))
-    staking_table = write_staking_table(ledger, os.path.join(out_dir, "weekly_staking"))
+    view = series_view(ledger)
+    supply_table = write_supply_table(view, os.path.join(out_dir, "weekly_supply"))
+    staking_table = write_staking_table(view, os.path.join(out_dir, "weekly_staking"))
     wording = report.Wording(asset=asset_name(ledger))
     outbox = os.path.join(out_dir, "outbox")
     write_outbox(report.report_backfill(supply_table, staking_table, vault_id, wording), outbox)
