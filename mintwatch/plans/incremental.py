@@ -28,6 +28,12 @@ from mintwatch.sources.schemas import AMOUNT
 from mintwatch.sources.storage import overwrite_partitions, read_table, replace_table
 
 
+SUPPLY_PARTIALS = "label STRING, week DATE, net_minted DECIMAL(38,6), batch_id STRING"
+STAKING_PARTIALS = (
+    "vault_id STRING, week DATE, net_staked DECIMAL(38,6), rewards DECIMAL(38,6), has_reward BOOLEAN, batch_id STRING"
+)
+
+
 class WeeklySupplyStore:
     """Weekly supply table maintained from per-batch partial sums."""
 
@@ -48,7 +54,7 @@ class WeeklySupplyStore:
         return self.publish()
 
     def publish(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.partials_path)
+        parts = self.spark.read.schema(SUPPLY_PARTIALS).parquet(self.partials_path)
         net = parts.groupBy("label", "week").agg(F.sum("net_minted").cast(AMOUNT).alias("net_minted"))
         replace_table(supply.supply_from_net(net).select(*schemas.SUPPLY_COLUMNS), self.table_path)
         return read_table(self.spark, self.table_path, schemas.SUPPLY_COLUMNS)
@@ -72,7 +78,7 @@ class WeeklyStakingStore:
         return self.publish()
 
     def publish(self) -> DataFrame:
-        parts = self.spark.read.parquet(self.partials_path)
+        parts = self.spark.read.schema(STAKING_PARTIALS).parquet(self.partials_path)
         weekly = parts.groupBy("vault_id", "week").agg(
             F.sum("net_staked").cast(AMOUNT).alias("net_staked"),
             F.sum("rewards").cast(AMOUNT).alias("rewards"),

@@ -12,9 +12,10 @@ join with the registry), and keeps a serving table up to date:
   than the allowed delay are dropped and closed weeks leave the state store.
 * ingestion: every micro-batch is validated and loaded with its batch id as
   load id, so a replayed micro-batch overwrites its own files only.
-* report on week close: micro-batches are loaded into the ledger; when the
-  latest block time seen passes the end of a week plus a grace period, that
-  week's report is built from the ledger and written to the outbox.
+* report on week close: micro-batches are loaded into the ledger and merged
+  into weekly supply and staking stores; when the latest block time seen
+  passes the end of a week plus a grace period, that week's report is built
+  from the stores and written to the outbox.
 
 Every job checkpoints its progress, so a stopped job restarts where it
 stopped without losing or double-counting rows.
@@ -29,15 +30,17 @@ from pyspark.sql import functions as F
 
 from mintwatch.functions.time import MICROS_PER_DAY, utc_day
 from mintwatch.operators import flows
-from mintwatch.plans import publish, report, staking, supply
+from mintwatch.plans import incremental, publish, report
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.schemas import AMOUNT
+from mintwatch.sources.schemas import AMOUNT, TRANSFER_COLUMNS
+from mintwatch.sources.storage import overwrite_partitions
 from mintwatch.streaming.feed import checkpoint_path, run_to_end, table_exists, upsert
 
 WATERMARK_DELAY = "14 days"
 WATERMARKED_COLUMNS = ["label", "week", "minted", "burned", "net_minted", "mint_rows", "burn_rows"]
 WEEK_CLOSE_GRACE_SECONDS = 2 * 86_400
+HORIZON_SCHEMA = "latest_block TIMESTAMP, batch_id STRING"
 
 
 def _foreach_upsert(path: str, keys: list[str], partition_by: str):
@@ -156,11 +159,14 @@ def run_ingest(ledger: Ledger, out_root: str) -> tuple[DataFrame, DataFrame]:
     return ingest.read_ledger(spark, ledger_path), ingest.read_quarantine(spark, quarantine_path)
 
 
-def closed_report_weeks(weekly: DataFrame, loaded: DataFrame, grace_seconds: int) -> DataFrame:
-    """Supply weeks whose end plus the grace period lies at or before the latest block time loaded."""
-    horizon = F.unix_micros(loaded.agg(F.max("block_timestamp")).scalar())
+def closed_report_weeks(weekly: DataFrame, horizon: DataFrame, grace_seconds: int) -> DataFrame:
+    """Supply weeks whose end plus the grace period lies at or before the latest block time loaded.
+
+    ``horizon`` holds the latest block time of each loaded micro-batch.
+    """
+    latest = F.unix_micros(horizon.agg(F.max("latest_block")).scalar())
     week_end = (F.unix_date("week").cast("long") + F.lit(7)) * F.lit(MICROS_PER_DAY) + F.lit(grace_seconds * 1_000_000)
-    return weekly.where(week_end <= horizon).select(F.col("week").alias("report_week")).distinct()
+    return weekly.where(week_end <= latest).select(F.col("week").alias("report_week")).distinct()
 
 
 def run_report_on_week_close(
@@ -170,29 +176,42 @@ def run_report_on_week_close(
 
     A week is closed when the latest block time loaded is at least seven days
     plus ``grace_seconds`` after the week's Monday (weeks are UTC). Each
-    closed week without a report yet gets one, built from the loaded ledger
-    as it stood at the end of that week; reports already written are kept.
+    micro-batch is validated and loaded into the ledger, and its good rows
+    are merged into weekly supply and staking stores (per-batch partial sums,
+    so a batch costs a scan of that batch, not of the history). Each closed
+    week without a report yet gets one, built from the stores as they stand
+    then, counting the rows of that week and earlier; reports already
+    written are kept. Every step replaces what the same batch id wrote
+    before, so a replayed micro-batch changes nothing.
     """
     spark = ledger.spark
     ledger_path, quarantine_path = ingest.paths(out_root)
     outbox = os.path.join(out_root, "outbox")
+    horizon_path = os.path.join(out_root, "horizon")
+    supply_store = incremental.WeeklySupplyStore(spark, os.path.join(out_root, "supply"))
+    staking_store = incremental.WeeklyStakingStore(spark, os.path.join(out_root, "staking"))
     tokens = ledger.tokens
     wording = report.Wording(asset=publish.asset_name(ledger))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        ingest.load(batch, tokens, ledger_path, quarantine_path, f"stream-{batch_id:010d}")
+        load_id = f"stream-{batch_id:010d}"
+        ingest.load(batch, tokens, ledger_path, quarantine_path, load_id)
+        good = ingest.good_rows(ingest.classify(batch, tokens)).select(*TRANSFER_COLUMNS)
+        latest = good.agg(F.max("block_timestamp").alias("latest_block")).where(F.col("latest_block").isNotNull())
+        overwrite_partitions(latest.withColumn("batch_id", F.lit(load_id)), horizon_path, ["batch_id"])
+        view = ledger.with_transfers(good)
+        weekly = supply_store.merge(view, load_id)
+        table = staking_store.merge(view, load_id)
         batch.unpersist()
-        loaded = ingest.read_ledger(spark, ledger_path).drop("week")
-        view = ledger.with_transfers(loaded)
-        weekly = supply.weekly_supply(view)
-        closed = closed_report_weeks(weekly, loaded, grace_seconds)
+        if not table_exists(spark, horizon_path):
+            return
+        horizon = spark.read.schema(HORIZON_SCHEMA).parquet(horizon_path)
+        closed = closed_report_weeks(weekly, horizon, grace_seconds)
         if table_exists(spark, outbox):
             done = publish.read_outbox(spark, outbox).select("report_week").distinct()
             closed = closed.join(done, "report_week", "left_anti")
-        messages = report.report_backfill(
-            weekly, staking.weekly_staking_table(view), vault_id, wording, report_weeks=closed
-        )
+        messages = report.report_backfill(weekly, table, vault_id, wording, report_weeks=closed)
         publish.write_outbox(messages, outbox)
 
     writer = ledger.transfers.writeStream.foreachBatch(on_batch)

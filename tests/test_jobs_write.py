@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mintwatch.plans import incremental, publish, report, staking, supply
 from mintwatch.sources import ingest, schemas
+from mintwatch.sources.ledger import open_folder
 from mintwatch.sources.registry import RegistryError, TokenRegistry
 from mintwatch.streaming import ledger_streams
 from tests.compare import spark_rows
@@ -164,3 +165,29 @@ def test_stream_ingest_restart_writes_no_row_twice(spark):
     good, bad = ledger_streams.run_ingest(ledger.with_transfers(_recursive_feed(spark, feed)), out)
     assert good.count() == 8 and bad.count() == 4
     assert sorted(r["amount"] for r in good.collect()) == sorted(r[11] for r in made if r[6] == ZERO)
+
+
+def test_stream_report_on_week_close_equals_batch_backfill(spark):
+    ledger = open_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    feed, out = fresh("feed-close"), fresh("stream-close")
+    _deliver(ledger.transfers, feed, "delivery-1")
+    stream_view = ledger.with_transfers(_recursive_feed(spark, feed))
+    got = sorted(spark_rows(ledger_streams.run_report_on_week_close(stream_view, out)))
+
+    good = ingest.good_rows(ingest.classify(ledger.transfers, ledger.tokens)).select(*schemas.TRANSFER_COLUMNS)
+    view = ledger.with_transfers(good)
+    weekly = supply.weekly_supply(view)
+    horizon = good.agg(F.max(F.unix_micros("block_timestamp"))).first()[0]
+    epoch = dt.date(1970, 1, 1)
+    closed = [
+        (w,)
+        for (w,) in weekly.select("week").distinct().collect()
+        if ((w - epoch).days + 7) * 86_400_000_000 + ledger_streams.WEEK_CLOSE_GRACE_SECONDS * 1_000_000 <= horizon
+    ]
+    report_weeks = spark.createDataFrame(closed, "report_week date")
+    wording = report.Wording(asset=publish.asset_name(ledger))
+    want = report.report_backfill(weekly, staking.weekly_staking_table(view), report.DEFAULT_VAULT, wording, report_weeks)
+    assert closed and got == sorted(spark_rows(want.select(*schemas.REPORT_COLUMNS)))
+
+    again = sorted(spark_rows(ledger_streams.run_report_on_week_close(stream_view, out)))
+    assert again == got
