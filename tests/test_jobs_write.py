@@ -191,3 +191,52 @@ def test_stream_report_on_week_close_equals_batch_backfill(spark):
 
     again = sorted(spark_rows(ledger_streams.run_report_on_week_close(stream_view, out)))
     assert again == got
+
+
+def test_stream_latest_supply_and_stake_flows_survive_restart(spark):
+    ledger = golden(spark)
+    feed, out_supply, out_flows = fresh("feed-both"), fresh("stream-supply"), fresh("stream-flows")
+    first, *rest = _deliveries(ledger)
+    _deliver(first, feed, "delivery-1")
+    ledger_streams.run_latest_supply(ledger.with_transfers(_recursive_feed(spark, feed)), out_supply)
+    ledger_streams.run_weekly_stake_flows(ledger.with_transfers(_recursive_feed(spark, feed)), out_flows)
+    for i, part in enumerate(rest, start=2):
+        _deliver(part, feed, f"delivery-{i}")
+    latest = ledger_streams.run_latest_supply(ledger.with_transfers(_recursive_feed(spark, feed)), out_supply)
+    flows_table = ledger_streams.run_weekly_stake_flows(ledger.with_transfers(_recursive_feed(spark, feed)), out_flows)
+
+    weekly = supply.weekly_supply(ledger)
+    want_latest = weekly.groupBy("label").agg(
+        F.max("week").alias("last_week"), F.max_by("supply", "week").alias("supply")
+    )
+    assert sorted(spark_rows(latest)) == sorted(spark_rows(want_latest.select("label", "last_week", "supply")))
+
+    keys = ["vault_id", "week"]
+    want_flows = (
+        staking.weekly_stake_inflow(ledger)
+        .join(staking.weekly_stake_outflow(ledger), keys, "full")
+        .join(staking.weekly_rewards(ledger), keys, "full")
+        .select("vault_id", "week", "inflow", "outflow", "rewards")
+    )
+    assert sorted(spark_rows(flows_table)) == sorted(spark_rows(want_flows))
+
+
+def test_watermark_drops_rows_later_than_the_delay(spark):
+    # Made-up mints: one per day of January 2024, then a second delivery with
+    # a mint far behind the watermark and one inside it.
+    on_time = [("ethereum", f"2024-01-{d:02d} 12:00:00", "tok_ethereum", "zero", "h1", "TKN", "1") for d in range(1, 32)]
+    later = [
+        ("ethereum", "2024-01-02 12:00:00", "tok_ethereum", "zero", "h1", "TKN", "100"),
+        ("ethereum", "2024-01-30 12:00:00", "tok_ethereum", "zero", "h1", "TKN", "1000"),
+    ]
+    feed, out = fresh("feed-late"), fresh("stream-late")
+    _deliver(ledger_from(spark, on_time).transfers, feed, "delivery-1")
+    ledger = ledger_from(spark, on_time)
+    ledger_streams.run_mint_burn_watermarked(ledger.with_transfers(_recursive_feed(spark, feed)), out)
+    _deliver(ledger_from(spark, later).transfers, feed, "delivery-2")
+    got = {
+        r["week"]: (r["minted"], r["mint_rows"])
+        for r in ledger_streams.run_mint_burn_watermarked(ledger.with_transfers(_recursive_feed(spark, feed)), out).collect()
+    }
+    assert got[dt.date(2024, 1, 1)] == (7, 7)
+    assert got[dt.date(2024, 1, 29)] == (1003, 4)
