@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mintwatch.sources import schemas
 from mintwatch.sources.registry import TokenRegistry, VaultRegistry
@@ -21,6 +24,25 @@ def read_transfers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TRANSFERS).parquet(path)
 
 
+def read_chain_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One transfers DataFrame from one table per chain, each row tagged with its chain.
+
+    Each table has the transfer columns except ``chain`` (a ``chain`` column,
+    if present, is replaced by the table's chain). The tables are read with
+    the declared schema and combined with ``unionByName``, which appends
+    their scans; every filter of a job is still pushed into each scan.
+    """
+    columns = [f for f in schemas.TRANSFERS.fields if f.name != "chain"]
+    frames = [
+        spark.read.schema(T.StructType(columns)).parquet(path).withColumn("chain", F.lit(chain))
+        for chain, path in sorted(paths.items())
+    ]
+    if not frames:
+        return spark.createDataFrame([], schemas.TRANSFERS)
+    combined = reduce(DataFrame.unionByName, frames)
+    return combined.select(*schemas.TRANSFER_COLUMNS)
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.TOKENS).parquet(path)
 

@@ -1,12 +1,13 @@
-"""The role-compacted ledger gives exactly the supply and staking series of the full ledger."""
+"""Other shapes of the same ledger give the same series: role-compacted, and one table per chain."""
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mintwatch.operators import flows
 from mintwatch.plans import staking, supply
-from mintwatch.sources.ledger import open_folder
+from mintwatch.sources.ledger import open_folder, read_chain_tables
 from tests.ledgers import GOLDEN, ledger_from
 
 
@@ -49,3 +50,16 @@ def test_compact_keeps_null_amounts_and_both_leg_rows(spark):
         ("ethereum", "2024-01-18 10:00:00", "tok_ethereum", "h8", "vault", "tkn", "3"),
     ]
     _same_series(ledger_from(spark, GOLDEN + extra))
+
+
+def test_per_chain_tables_read_as_one_ledger(spark, tmp_path):
+    ledger = open_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    chains = [r[0] for r in ledger.transfers.select("chain").distinct().collect()]
+    paths = {}
+    for chain in chains:
+        paths[chain] = str(tmp_path / chain)
+        ledger.transfers.where(F.col("chain") == chain).drop("chain").write.parquet(paths[chain])
+    combined = ledger.with_transfers(read_chain_tables(spark, paths))
+    assert combined.transfers.columns == ledger.transfers.columns
+    assert _rows(supply.weekly_supply(combined)) == _rows(supply.weekly_supply(ledger))
+    assert _rows(staking.weekly_staking_table(combined)) == _rows(staking.weekly_staking_table(ledger))
