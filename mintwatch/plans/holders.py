@@ -73,3 +73,31 @@ def holder_balance_history(ledger: Ledger) -> DataFrame:
         F.coalesce(F.sum("delta"), F.lit(0)).cast(AMOUNT).alias("net")
     )
     return weekly.withColumn("balance", series.running_sum("net", ["label", "address"], "week").cast(AMOUNT))
+
+
+def holder_concentration(balances: DataFrame, small: int = 10, large: int = 100) -> DataFrame:
+    """``label, holders, held, top10_share_pct, top100_share_pct`` over positive balances.
+
+    ``holders`` counts addresses with a positive balance and ``held`` sums
+    those balances; the shares are the percentage of ``held`` owned by the
+    ``small`` and ``large`` largest of them (ties do not change a top-k sum).
+    The ranking keeps at most ``large`` rows per label and task before its
+    shuffle, so a chain with many holders never sorts them all in one task.
+    """
+    positive = balances.where(F.col("balance") > 0)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.col("balance").desc(), F.col("address")))
+    top = positive.withColumn("rank", rank).where(F.col("rank") <= large)
+    top_sums = top.groupBy("label").agg(
+        F.sum(F.when(F.col("rank") <= small, F.col("balance"))).alias("top_small"),
+        F.sum("balance").alias("top_large"),
+    )
+    totals = positive.groupBy("label").agg(
+        F.count(F.lit(1)).alias("holders"), F.sum("balance").cast(AMOUNT).alias("held")
+    )
+    return totals.join(top_sums, "label").select(
+        "label",
+        "holders",
+        "held",
+        share_pct(F.col("top_small"), F.col("held")).alias(f"top{small}_share_pct"),
+        share_pct(F.col("top_large"), F.col("held")).alias(f"top{large}_share_pct"),
+    )

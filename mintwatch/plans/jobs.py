@@ -297,6 +297,11 @@ def top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.top_holders(holders.holder_balances(open_folder(spark, data_dir)))
 
 
+def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, holders, held, top10_share_pct, top100_share_pct over positive balances."""
+    return holders.holder_concentration(holders.holder_balances(open_folder(spark, data_dir)))
+
+
 def holder_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, address, week, net, balance for every week an address moved tokens."""
     return holders.holder_balance_history(open_folder(spark, data_dir))

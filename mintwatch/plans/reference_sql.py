@@ -393,6 +393,24 @@ HOLDER_BALANCES = (
 SELECT label, address, CAST(coalesce(sum(delta), 0) AS DECIMAL(38, 6)) AS balance FROM hl GROUP BY label, address"""
 )
 
+# Positive balances per label and the share held by the 10 and 100 largest.
+HOLDER_CONCENTRATION = (
+    "WITH"
+    + _HOLDER_LEGS
+    + """,
+hb AS (SELECT label, address, CAST(coalesce(sum(delta), 0) AS DECIMAL(38, 6)) AS balance FROM hl GROUP BY label, address),
+ranked AS (
+    SELECT label, balance, row_number() OVER (PARTITION BY label ORDER BY balance DESC, address COLLATE "binary") AS rk
+    FROM hb WHERE balance > 0
+)
+SELECT label, CAST(count(*) AS BIGINT) AS holders, CAST(sum(balance) AS DECIMAL(38, 6)) AS held,
+       CAST(sum(CASE WHEN rk <= 10 THEN balance END) AS DOUBLE) / NULLIF(CAST(sum(balance) AS DOUBLE), 0) * 100
+           AS top10_share_pct,
+       CAST(sum(CASE WHEN rk <= 100 THEN balance END) AS DOUBLE) / NULLIF(CAST(sum(balance) AS DOUBLE), 0) * 100
+           AS top100_share_pct
+FROM ranked GROUP BY label"""
+)
+
 TOP_HOLDERS = (
     "WITH"
     + _HOLDER_LEGS

@@ -22,6 +22,7 @@ WEEKLY_JOBS = [
     "staking_change_lines",
     "mint_anomaly_weeks",
     "forecast_weekly_net_minted",
+    "holder_concentration",
 ]
 
 
