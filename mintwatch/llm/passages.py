@@ -36,7 +36,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.nda
     stop = bounds[np.minimum(stop, len(begin))]
     whole = (stop - begin >= min_words) & (stop <= words.first[text[begin] + 1]) if len(begin) else np.empty(0, bool)
     begin, stop = begin[whole], stop[whole]
-    return text[begin], spans(words.hashes, begin, stop), words.starts[begin], np.append(words.starts, len(data))[stop]
+    return text[begin], spans(words.hashes, begin, stop), words.starts[begin], np.minimum(np.append(words.starts, len(data))[stop], offsets[text[begin] + 1])
 
 
 def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
