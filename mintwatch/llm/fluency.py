@@ -2,7 +2,7 @@
 
 The model predicts a word from the two words before it and the two after it.
 Its vocabulary is the ``VOCABULARY`` most frequent words of all documents; rarer
-words share a few classes. Each word has fixed random input vectors. One hidden
+words share a few classes and pay for being one of many. Each word has fixed random input vectors. One hidden
 layer and a two-step output (first the word's group, then the word in its group)
 are trained with numpy in every partition, and the weights are averaged. That
 covers every document once in each round.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintwatch.llm.frames import packed
+from mintwatch.llm.frames import checkpointed, packed
 from mintwatch.llm.words import find_words, slices, text_bytes
 
 SIDE = 32
@@ -44,9 +44,9 @@ def _views(weights: np.ndarray) -> list[np.ndarray]:
     return [weights[a:b].reshape(shape) for a, b, shape in zip(_EDGES[:-1], _EDGES[1:], SHAPES, strict=True)]
 
 
-def _word_ids(words, vocabulary: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _word_ids(words, vocabulary: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words, and around each the ids of its neighbours in the same text."""
-    known, number = vocabulary
+    known, number, _ = vocabulary
     ids = VOCABULARY + (words.hashes % np.uint64(SIDE)).astype(np.int64)
     if len(known):
         slot = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
@@ -98,22 +98,22 @@ def _descend(weights: np.ndarray, speed: np.ndarray, ids: np.ndarray, around: np
     weights -= rate * slope / np.sqrt(speed + 1e-8)
 
 
-def most_frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the vocabulary and their ids, by word counts over all texts."""
+def most_frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Sorted hashes of the vocabulary, their ids, and the log-probability of a rare word in its class, from all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 32 << 20):
             hashes, n = np.unique(find_words(*text_bytes(batch.column("text"))).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
 
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = checkpointed(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     hashes = np.array([r["word"] for r in top], np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], order
+    return hashes[order], order, -float(np.log(max(1, (counts.count() - len(top)) / SIDE)))
 
 
-def train(documents: DataFrame, *, text: str = "text", rounds: int = 1, rate: float = 0.1) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+def train(documents: DataFrame, *, text: str = "text", rounds: int = 1, rate: float = 0.1) -> tuple[tuple[np.ndarray, np.ndarray, float], np.ndarray]:
     """The vocabulary and the weights, trained on every document in each round."""
     texts = packed(documents, text).select("text")
     vocabulary, weights = most_frequent_words(texts), _start()
@@ -136,7 +136,7 @@ def train(documents: DataFrame, *, text: str = "text", rounds: int = 1, rate: fl
     return vocabulary, weights
 
 
-def score(documents: DataFrame, vocabulary: tuple[np.ndarray, np.ndarray], weights: np.ndarray, *, text: str = "text") -> DataFrame:
+def score(documents: DataFrame, vocabulary: tuple[np.ndarray, np.ndarray, float], weights: np.ndarray, *, text: str = "text") -> DataFrame:
     """Columns ``row`` (the input row), ``n_words`` and ``log_likelihood``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +146,7 @@ def score(documents: DataFrame, vocabulary: tuple[np.ndarray, np.ndarray], weigh
             each = np.zeros(len(ids) + 1)
             for at in range(0, len(ids), BATCH):
                 each[at + 1 : at + 1 + BATCH] = _log_likelihood(weights, ids[at : at + BATCH], around[at : at + BATCH])
+            each[1:] += np.where(ids >= VOCABULARY, vocabulary[2], 0)
             total = np.cumsum(each)[words.first]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.diff(words.first)), pa.array(np.diff(total))], ["row", "n_words", "log_likelihood"])
 

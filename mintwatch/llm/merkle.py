@@ -23,7 +23,7 @@ def tree(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     sections = F.split(text, SECTION)
     return F.transform(
-        sections, lambda section: F.transform(F.split(section, PARAGRAPH), lambda paragraph: F.transform(F.split(paragraph, CLAUSE), lambda clause: F.xxhash64(clause)))
+        sections, lambda section: F.transform(F.split(section, PARAGRAPH), lambda paragraph: F.transform(F.array_remove(F.split(paragraph, CLAUSE), ""), lambda clause: F.xxhash64(clause)))
     )
 
 
@@ -50,7 +50,8 @@ def fingerprint(sections: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of different clauses that both trees hold, 0 to 1; 1 for equal trees."""
     a, b = F.flatten(F.flatten(a)), F.flatten(F.flatten(b))
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    either = F.size(F.array_union(a, b))
+    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
 def changed_sections(a: Column, b: Column) -> Column:
