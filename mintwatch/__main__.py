@@ -16,6 +16,7 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from mintwatch.plans import jobs
 
@@ -42,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        newest = [F.desc(c) for c in ("week", "day", "month") if c in result.columns]
+        (result.orderBy(*newest) if newest else result).show(args.rows, truncate=False)
     return 0
 
 

@@ -49,10 +49,16 @@ def compact_text(x: Column | str) -> Column:
     return out.otherwise(_pattern(v, PLAIN_DECIMALS))
 
 
+def _large_text(v: Column) -> Column:
+    """Values from 1e15 by their 16 leading digits and zeros, if those read back as the same double; else null."""
+    digits = F.format_string("%.15e", v)
+    return F.when((v >= 1e15) & (v < 1e36) & (digits.cast("double") == v), digits.try_cast("decimal(38,1)").cast("string"))
+
+
 def percent_text(x: Column | str) -> Column:
     """Percent text: ``12.35%``; a negative value keeps its sign even at ``-0.0%``."""
     v = _col(x).cast("double")
-    body = _pattern(F.abs(v), PERCENT_DECIMALS)
+    body = F.coalesce(_large_text(F.abs(v)), _pattern(F.abs(v), PERCENT_DECIMALS))
     signed = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body, F.lit("%"))
     return F.when(v.isNull() | F.isnan(v), F.lit(MISSING)).otherwise(signed)
 

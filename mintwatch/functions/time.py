@@ -37,12 +37,6 @@ def utc_week(ts: Column | str) -> Column:
     return F.date_from_unix_date(day - F.pmod(day + F.lit(MONDAY_SHIFT), F.lit(7)))
 
 
-def week_of_date(d: Column | str) -> Column:
-    """Monday on or before a calendar date."""
-    day = F.unix_date(_col(d))
-    return F.date_from_unix_date(day - F.pmod(day + F.lit(MONDAY_SHIFT), F.lit(7)))
-
-
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC calendar month of an instant."""
     return F.trunc(utc_day(ts), "month")

@@ -383,21 +383,18 @@ def mint_anomaly_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_MERGE_CUTOFF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
 
-def _ingest_once(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after loading the delivered transfers: good rows, every column, plus week."""
     ledger = open_folder(spark, data_dir)
     ledger_path, quarantine_path = ingest.paths(run_folder(spark, "ingest_transfers"))
     ingest.load(ledger.transfers, ledger.tokens, ledger_path, quarantine_path, "delivery")
-    return ingest.read_ledger(spark, ledger_path), ingest.read_quarantine(spark, quarantine_path)
-
-
-def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after loading the delivered transfers: good rows, every column, plus week."""
-    return _ingest_once(spark, data_dir)[0]
+    return ingest.read_ledger(spark, ledger_path)
 
 
 def quarantined_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """chain, tx_hash, event_index, inserted_timestamp, reason of every bad delivered row."""
-    return _ingest_once(spark, data_dir)[1]
+    ledger = open_folder(spark, data_dir)
+    return ingest.bad_rows(ingest.classify(ledger.transfers, ledger.tokens))
 
 
 def supply_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +420,7 @@ def staking_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_ledger(spark: SparkSession, data_dir: str):
     ledger = open_folder(spark, data_dir)
-    return ledger.with_transfers(transfer_feed(spark, data_dir, pattern="transfers.parquet"))
+    return ledger.with_transfers(transfer_feed(spark, f"{data_dir}/transfers.parque[t]"))
 
 
 def stream_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ class Wording:
     asset: str = "USDK"
     headers: tuple[str, ...] = (
         "{asset} weekly stats. Total supply and share by chain:",
-        "Weekly supply change by chain:",
+        "How supply moved on each chain, week by week:",
         "Net {asset} minted this week by chain:",
-        "Total {asset} staked:",
+        "{asset} now held by the staking vault:",
         "Net {asset} staked this week, then the weekly change of the staked balance:",
         "Staking rewards paid:",
         "Annualised staking APY:",
@@ -192,7 +192,7 @@ def weekly_report(
     latest and rewards and APY come from that week.
     """
     latest = series.latest_value(supply)
-    report_weeks = supply.agg(F.max("week").alias("report_week"))
+    report_weeks = supply.agg(F.max("week").alias("report_week")).where("report_week is not null")
     supply_by_report = assign_latest(supply, latest)
     staking_by_report = assign_latest(staking_table.where(F.col("vault_id") == vault_id), latest)
     lines = supply_lines(supply_by_report, previous_week_only).unionByName(

@@ -207,8 +207,3 @@ def vault_exit_reconciliation(ledger: Ledger) -> DataFrame:
     exit_held = series.running_sum("d_exit", KEY, "week").cast(AMOUNT)
     out = filled.select("vault_id", "week", staked.alias("staked"), vault_held.alias("vault_held"), exit_held.alias("exit_held"))
     return out.withColumn("gap", (F.col("staked") - F.col("vault_held") - F.col("exit_held")).cast(AMOUNT))
-
-
-def recompute_change(table: DataFrame) -> DataFrame:
-    """Recompute ``staked_change_pct`` against each vault's previous kept week."""
-    return table.withColumn("staked_change_pct", pct_change(F.col("staked"), series.previous("staked", KEY, "week")))

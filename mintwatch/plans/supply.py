@@ -12,7 +12,7 @@ partial aggregation; windows then run over the weekly rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.functions.ratios import pct_change, share_pct
@@ -74,11 +74,8 @@ def earlier_supply_rows(supply: DataFrame) -> DataFrame:
 
 def chain_dominance(supply: DataFrame) -> DataFrame:
     """Each label's percentage of the total in the latest week; quiet labels have no row."""
-    latest = latest_supply_rows(supply)
-    totals = latest.groupBy("week").agg(F.coalesce(F.sum("supply"), F.lit(0)).alias("total_supply"))
-    return latest.join(totals, "week").select(
-        "week", "label", "supply", share_pct(F.col("supply"), F.col("total_supply")).alias("share_pct")
-    )
+    total = F.coalesce(F.sum("supply").over(Window.partitionBy("week")), F.lit(0))
+    return latest_supply_rows(supply).select("week", "label", "supply", share_pct(F.col("supply"), total).alias("share_pct"))
 
 
 def latest_net_minted(supply: DataFrame) -> DataFrame:
@@ -120,17 +117,9 @@ def gap_filled_total_supply(filled: DataFrame) -> DataFrame:
 
 def gap_filled_chain_dominance(filled: DataFrame) -> DataFrame:
     """Every started label's share of the gap-filled total in the latest week."""
-    latest = series.latest_rows(filled)
-    totals = latest.groupBy("week").agg(F.coalesce(F.sum("supply"), F.lit(0)).alias("total_supply"))
-    return latest.join(totals, "week").select(
-        "week", "label", "supply", share_pct(F.col("supply"), F.col("total_supply")).alias("share_pct")
-    )
+    total = F.coalesce(F.sum("supply").over(Window.partitionBy("week")), F.lit(0))
+    return series.latest_rows(filled).select("week", "label", "supply", share_pct(F.col("supply"), total).alias("share_pct"))
 
 
 def supply_change(supply: DataFrame) -> DataFrame:
     return supply.select("label", "week", "supply", "supply_change_pct")
-
-
-def recompute_change(supply: DataFrame) -> DataFrame:
-    """Recompute ``supply_change_pct`` from ``supply`` (after rows were merged)."""
-    return supply.withColumn("supply_change_pct", pct_change(F.col("supply"), series.previous("supply", ["label"], "week")))

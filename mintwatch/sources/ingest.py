@@ -28,7 +28,7 @@ from mintwatch.sources import schemas
 from mintwatch.sources.registry import TokenRegistry
 from mintwatch.sources.storage import overwrite_partitions
 
-ADDRESS_PATTERN = "^0x[0-9a-f]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 LEDGER_COLUMNS = schemas.TRANSFER_COLUMNS + ["week"]
 QUARANTINE_COLUMNS = ["chain", "tx_hash", "event_index", "inserted_timestamp", "reason"]
 

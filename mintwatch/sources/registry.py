@@ -110,10 +110,6 @@ class VaultRegistry:
             clean.append(dict(r, **{c: _lower(r[c]) for c in cls.ADDRESS_COLUMNS}))
         return cls(tuple(sorted(clean, key=lambda r: r["vault_id"])))
 
-    @property
-    def vault_ids(self) -> list[str]:
-        return [r["vault_id"] for r in self.rows]
-
     def frame(self, spark: SparkSession) -> DataFrame:
         """The validated registry as a DataFrame, marked for broadcast (size is bounded)."""
         return F.broadcast(spark.createDataFrame(list(self.rows), schema=schemas.VAULTS))

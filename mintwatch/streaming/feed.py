@@ -1,6 +1,6 @@
 """The transfer feed as a stream, and an idempotent upsert sink.
 
-The feed is a folder of delivered Parquet files, read with the declared
+The feed is a folder of delivered Parquet files, or one file, read with the declared
 ledger schema (a streaming file source never infers). Files are taken in
 arrival order, ``max_files`` per micro-batch.
 
@@ -23,7 +23,7 @@ from mintwatch.sources import schemas
 from mintwatch.sources.storage import ensure_checkpoint_dir, overwrite_partitions
 
 
-def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
+def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1000) -> DataFrame:
     """Streaming DataFrame of transfers delivered as Parquet files under ``folder``."""
     return (
         spark.readStream.schema(schemas.TRANSFERS)
@@ -40,12 +40,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def served(rows: DataFrame, path: str) -> DataFrame:
+    """The serving table at ``path``, in the schema of the stream that feeds it; empty before the first row."""
+    spark = rows.sparkSession
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], rows.schema)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def upsert(updates: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
     """Replace rows of ``path`` that share ``keys`` with ``updates``, insert the others."""
     spark = updates.sparkSession
     merged = updates
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(updates.schema).parquet(path)
         touched = updates.select(partition_by).distinct()
         kept = stored.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*stored.columns))

@@ -28,17 +28,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintwatch.functions.time import MICROS_PER_DAY, utc_day
+from mintwatch.functions.time import MICROS_PER_DAY, utc_day, utc_week
 from mintwatch.operators import flows
 from mintwatch.plans import incremental, publish, report
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT, TRANSFER_COLUMNS
 from mintwatch.sources.storage import overwrite_partitions
-from mintwatch.streaming.feed import checkpoint_path, run_to_end, table_exists, upsert
+from mintwatch.streaming.feed import checkpoint_path, run_to_end, served, table_exists, upsert
 
 WATERMARK_DELAY = "14 days"
-WATERMARKED_COLUMNS = ["label", "week", "minted", "burned", "net_minted", "mint_rows", "burn_rows"]
 WEEK_CLOSE_GRACE_SECONDS = 2 * 86_400
 HORIZON_SCHEMA = "latest_block TIMESTAMP, batch_id STRING"
 
@@ -68,7 +67,7 @@ def run_weekly_net_minted(ledger: Ledger, out_root: str) -> DataFrame:
         .foreachBatch(_foreach_upsert(table, ["label", "week"], "label"))
     )
     run_to_end(writer, checkpoint_path(out_root, "weekly_net_minted"))
-    return ledger.spark.read.parquet(table).select("label", "week", "net_minted")
+    return served(weekly_net_minted_stream(ledger), table)
 
 
 def weekly_stake_flows_stream(ledger: Ledger) -> DataFrame:
@@ -90,7 +89,7 @@ def run_weekly_stake_flows(ledger: Ledger, out_root: str) -> DataFrame:
         .foreachBatch(_foreach_upsert(table, ["vault_id", "week"], "vault_id"))
     )
     run_to_end(writer, checkpoint_path(out_root, "weekly_stake_flows"))
-    return ledger.spark.read.parquet(table).select("vault_id", "week", "inflow", "outflow", "rewards")
+    return served(weekly_stake_flows_stream(ledger), table)
 
 
 def latest_supply_stream(ledger: Ledger) -> DataFrame:
@@ -106,12 +105,19 @@ def run_latest_supply(ledger: Ledger, out_root: str) -> DataFrame:
         latest_supply_stream(ledger).writeStream.outputMode("update").foreachBatch(_foreach_upsert(table, ["label"], "label"))
     )
     run_to_end(writer, checkpoint_path(out_root, "latest_supply"))
-    return ledger.spark.read.parquet(table).select("label", "last_week", "supply")
+    return served(latest_supply_stream(ledger), table)
 
 
 def mint_burn_watermarked_stream(ledger: Ledger, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Weekly mints and burns keyed by a Monday-aligned event-time window, late rows dropped."""
-    timed = ledger.with_transfers(ledger.transfers.withWatermark("block_timestamp", delay))
+    """Weekly mints and burns keyed by a Monday-aligned event-time window, late rows dropped.
+
+    A row is late when it arrived more than ``delay`` after the end of its
+    week. That doesn't depend on how the feed is cut into files; the watermark
+    also lets closed weeks leave the state store.
+    """
+    week_end = F.timestamp_micros((F.unix_date(utc_week("block_timestamp")).cast("long") + 7) * MICROS_PER_DAY)
+    in_time = F.coalesce(F.col("inserted_timestamp") <= week_end + F.expr(f"interval {delay}"), F.lit(True))
+    timed = ledger.with_transfers(ledger.transfers.where(in_time).withWatermark("block_timestamp", delay))
     rows = flows.mint_burn_rows(timed)
     week_window = F.window("block_timestamp", "7 days", "7 days", "4 days")
     sums = rows.groupBy("label", week_window.alias("w")).agg(
@@ -140,7 +146,7 @@ def run_mint_burn_watermarked(ledger: Ledger, out_root: str, delay: str = WATERM
         .foreachBatch(_foreach_upsert(table, ["label", "week"], "label"))
     )
     run_to_end(writer, checkpoint_path(out_root, "mint_burn_watermarked"))
-    return ledger.spark.read.parquet(table).select(*WATERMARKED_COLUMNS)
+    return served(mint_burn_watermarked_stream(ledger, delay), table)
 
 
 def run_ingest(ledger: Ledger, out_root: str) -> tuple[DataFrame, DataFrame]:
