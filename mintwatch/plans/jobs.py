@@ -362,7 +362,7 @@ def approx_vault_heavy_depositors(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def forecast_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """label, week, horizon, forecast_net_minted, lower, upper, fitted_weeks for the next four weeks."""
+    """label, week, horizon, forecast_net_minted, lower, upper, fitted_weeks for the open week and the next four."""
     filled = supply.gap_filled_supply(supply.weekly_net_minted(open_folder(spark, data_dir)))
     return forecast.forecast_weekly_net_minted(filled)
 

@@ -124,55 +124,55 @@ GROUP BY v.vault_id, t.from_address""",
         assert counts[key] - 0.005 * n <= estimate <= counts[key], (key, estimate, counts[key])
 
 
+def _finished(rows, column, latest):
+    """Values of every week from the first to the one before ``latest``, oldest first; nothing known is 0."""
+    known = {w: float(v) for w, v in zip(rows["week"], rows[column], strict=True) if not pd.isna(v)}
+    weeks = range((latest - rows["week"].min()).days // 7, 0, -1)
+    return np.array([known.get(latest - dt.timedelta(days=7 * back), 0.0) for back in weeks])
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_net_minted_forecast_is_the_least_squares_line(spark, folder):
+def test_net_minted_forecast_is_a_line_through_all_finished_weeks(spark, folder):
     path = folder_path(folder)
     filled = jobs.gap_filled_supply(spark, path).toPandas()
     got = jobs.forecast_weekly_net_minted(spark, path).toPandas()
-    assert set(got["label"]) == set(filled["label"])
-    for label, rows in filled.groupby("label"):
-        rows = rows.sort_values("week")
-        y = np.array([float(v) if v is not None else 0.0 for v in rows["net_minted"]])
-        x = np.arange(1, len(y) + 1, dtype=float)
-        xs, ys = x[-12:], y[-12:]
-        if len(xs) >= 2:
-            slope, intercept = np.polyfit(xs, ys, 1)
-        else:
-            slope, intercept = 0.0, float(ys.mean())
-        sd = float(np.std(ys - (intercept + slope * xs)))
-        mine = got[got["label"] == label].sort_values("horizon")
-        assert list(mine["horizon"]) == [1, 2, 3, 4]
-        last_week = rows["week"].iloc[-1]
+    latest = filled["week"].max()
+    assert set(got["label"]) == set(filled.loc[filled["week"] < latest, "label"])
+    for label, mine in got.groupby("label"):
+        y = _finished(filled[filled["label"] == label], "net_minted", latest)
+        x = np.arange(-len(y), 0, dtype=float)
+        weight = 0.5 ** (-x / 12)
+        slope, intercept = np.polyfit(x, y, 1, w=np.sqrt(weight)) if len(y) > 1 else (0.0, y[0])
+        sd = math.sqrt(np.average((y - intercept - slope * x) ** 2, weights=weight))
+        mine = mine.sort_values("horizon")
+        assert list(mine["horizon"]) == [0, 1, 2, 3, 4]
         for _, r in mine.iterrows():
-            point = intercept + slope * (len(y) + r["horizon"])
-            scale = max(1.0, abs(point), float(np.abs(ys).max()))
-            assert r["week"] == last_week + dt.timedelta(days=7 * int(r["horizon"]))
+            point = intercept + slope * r["horizon"]
+            scale = max(1.0, abs(point), float(np.abs(y).max()))
+            assert r["week"] == latest + dt.timedelta(days=7 * int(r["horizon"]))
             assert abs(r["forecast_net_minted"] - point) <= 1e-6 * scale
             assert abs((r["upper"] - r["lower"]) - 4 * sd) <= 1e-6 * scale
-            assert r["fitted_weeks"] == len(xs)
+            assert r["fitted_weeks"] == len(y)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_staking_forecast_follows_recent_weeks(spark, folder):
+def test_staking_forecast_weighs_all_finished_weeks(spark, folder):
     path = folder_path(folder)
     filled = jobs.gap_filled_staking(spark, path).toPandas()
     got = jobs.forecast_staking_apy(spark, path).toPandas().set_index("vault_id")
-    assert set(got.index) == set(filled["vault_id"])
-    for vault, rows in filled.groupby("vault_id"):
-        recent = rows.sort_values("week").tail(8)
-        staked = float(recent["staked"].iloc[-1]) + pd.Series([float(v) for v in recent["net_staked"].dropna()]).mean()
-        rewards = pd.Series([float(v) for v in recent["rewards"].dropna()], dtype=float).mean()
-        r = got.loc[vault]
-        assert r["week"] == recent["week"].iloc[-1] + dt.timedelta(days=7)
+    latest = filled["week"].max()
+    assert set(got.index) == set(filled.loc[filled["week"] < latest, "vault_id"])
+    for vault, r in got.iterrows():
+        rows = filled[filled["vault_id"] == vault]
+        net, rewards = (_finished(rows, c, latest) for c in ("net_staked", "rewards"))
+        weight = 0.5 ** (np.arange(len(net), 0, -1) / 8)
+        staked, paid = net.sum() + 2 * np.average(net, weights=weight), np.average(rewards, weights=weight)
+        assert r["week"] == latest + dt.timedelta(days=7)
         assert math.isclose(r["forecast_staked"], staked, rel_tol=1e-9, abs_tol=1e-6)
-        if math.isnan(rewards):
-            assert pd.isna(r["forecast_rewards"]) and pd.isna(r["forecast_apy_pct"])
-        else:
-            assert math.isclose(r["forecast_rewards"], rewards, rel_tol=1e-9)
-            if staked > 0:
-                y = rewards / staked
-                assert math.isclose(r["forecast_weekly_yield"], y, rel_tol=1e-9)
-                assert math.isclose(r["forecast_apy_pct"], ((1 + y) ** 52 - 1) * 100, rel_tol=1e-6)
+        assert math.isclose(r["forecast_rewards"], paid, rel_tol=1e-9)
+        if staked > 0:
+            assert math.isclose(r["forecast_weekly_yield"], paid / staked, rel_tol=1e-9)
+            assert math.isclose(r["forecast_apy_pct"], ((1 + paid / staked) ** 52 - 1) * 100, rel_tol=1e-6)
 
 
 def _normalise(symbol: str) -> str:
