@@ -5,8 +5,9 @@
 
 The folder holds ``transfers.parquet``, ``tokens.parquet`` and
 ``vaults.parquet``. Without ``--output`` the first rows are shown; with it
-the whole result is written as Parquet (replacing that folder), so nothing
-but the shown rows reaches the driver.
+the whole result is written as Parquet to a new folder, so nothing but the
+shown rows reaches the driver. A folder that exists is left as it is, and the
+run fails.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mintwatch", description="Run one ledger job.")
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="job name, e.g. weekly_supply")
     parser.add_argument("folder", help="folder with transfers, tokens and vaults Parquet tables")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mintwatch-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         newest = [F.desc(c) for c in ("week", "day", "month") if c in result.columns]
         (result.orderBy(*newest) if newest else result).show(args.rows, truncate=False)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from mintwatch.__main__ import job_names, main
 from mintwatch.plans import jobs
@@ -21,6 +22,14 @@ def test_writes_a_job_result_as_parquet(spark, tmp_path):
     assert sorted(spark.read.parquet(out).collect()) == sorted(jobs.weekly_supply(spark, folder).collect())
 
 
+def test_an_existing_folder_is_left_alone(spark, tmp_path):
+    kept = tmp_path / "notes.txt"
+    kept.write_text("mine")
+    with pytest.raises(AnalysisException):
+        main(["weekly_supply", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--output", str(tmp_path)])
+    assert kept.read_text() == "mine"
+
+
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
