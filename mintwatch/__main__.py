@@ -7,7 +7,8 @@ The folder holds ``transfers.parquet``, ``tokens.parquet`` and
 ``vaults.parquet``. Without ``--output`` the first rows are shown; with it
 the whole result is written as Parquet to a new folder, so nothing but the
 shown rows reaches the driver. A folder that exists is left as it is, and the
-run fails.
+run fails. A stream started again with the same ``--state`` folder goes on
+where it stopped.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="job name, e.g. weekly_supply")
     parser.add_argument("folder", help="folder with transfers, tokens and vaults Parquet tables")
     parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
+    parser.add_argument("--state", help="folder where a stream keeps its progress and tables between runs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.state and "state" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} is not a stream and keeps no state")
 
     spark = SparkSession.builder.appName(f"mintwatch-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = job(spark, args.folder, state=args.state) if args.state else job(spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:

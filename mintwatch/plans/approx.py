@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from mintwatch.functions.time import utc_week
 from mintwatch.operators import flows
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.schemas import AMOUNT
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -43,14 +42,15 @@ def approx_transfer_quantiles(ledger: Ledger, accuracy: int = QUANTILE_ACCURACY)
         & (F.col("to_address") != F.col("zero_address"))
         & F.col("amount").isNotNull()
     ).withColumn("week", utc_week("block_timestamp"))
-    q = F.percentile_approx("amount", list(QUANTILES), accuracy)
+    value = F.col("amount").cast("double")
+    q = F.percentile_approx(value, list(QUANTILES), accuracy)
     agg = ordinary.groupBy("label", "week").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
-    return agg.select(
-        "label",
-        "week",
-        "rows",
-        *[F.col("q")[i].cast(AMOUNT).alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
-    )
+    # Quantiles are found as doubles; the stored amount with that double is the answer.
+    found = agg.select("label", "week", "rows", F.posexplode("q").alias("at", "value")).alias("found")
+    amounts = ordinary.select("label", "week", "amount", value.alias("value")).alias("amounts")
+    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"amounts.{c}")) for c in ("label", "week", "value")]
+    named = [F.min(F.when(F.col("at") == i, F.col("amount"))).alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
+    return found.join(amounts, same).groupBy("found.label", "found.week", "rows").agg(*named).select("label", "week", "rows", "p50", "p90", "p99")
 
 
 def approx_vault_heavy_depositors(ledger: Ledger, share: float = HEAVY_SHARE) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Recomputing all history each week rescans the whole ledger. A store instead
 keeps, per delivered batch, the weekly partial sums of that batch (one row
-per key and week it touches), in a table partitioned by ``batch_id``.
-Merging a batch scans only that batch, writes its partials (replacing the
-partition of the same batch id, so merging a batch twice changes nothing and
+per key and week it touches), under the name of the batch.
+Merging a batch scans only that batch, writes its partials (in place of
+earlier ones of that name, so merging a batch twice changes nothing and
 a stopped merge can be restarted) and republishes the weekly table from the
 partials: weekly sums add up across batches, then running balances and
 changes are recomputed over the weekly rows. A late row lands in its own old
@@ -19,18 +19,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mintwatch.operators import flows
 from mintwatch.plans import staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT
-from mintwatch.sources.storage import overwrite_partitions, read_table, replace_table
+from mintwatch.sources.storage import put, replace_table, stored
 
 
-SUPPLY_PARTIALS = "label STRING, week DATE, net_minted DECIMAL(38,6), batch_id STRING"
+SUPPLY_PARTIALS = T.StructType().add("label", "string").add("week", "date").add("net_minted", AMOUNT)
 STAKING_PARTIALS = (
-    "vault_id STRING, week DATE, net_staked DECIMAL(38,6), rewards DECIMAL(38,6), has_reward BOOLEAN, batch_id STRING"
+    T.StructType().add("vault_id", "string").add("week", "date").add("net_staked", AMOUNT).add("rewards", AMOUNT).add("has_reward", "boolean")
 )
 
 
@@ -49,15 +50,13 @@ class WeeklySupplyStore:
 
     def merge(self, batch: Ledger, batch_id: str) -> DataFrame:
         """Add one batch (idempotent per ``batch_id``) and republish the table."""
-        part = self.partials(batch).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(part, self.partials_path, ["batch_id"])
+        put(self.partials(batch), self.partials_path, batch_id)
         return self.publish()
 
     def publish(self) -> DataFrame:
-        parts = self.spark.read.schema(SUPPLY_PARTIALS).parquet(self.partials_path)
+        parts = stored(self.spark, self.partials_path, SUPPLY_PARTIALS)
         net = parts.groupBy("label", "week").agg(F.sum("net_minted").cast(AMOUNT).alias("net_minted"))
-        replace_table(supply.supply_from_net(net).select(*schemas.SUPPLY_COLUMNS), self.table_path)
-        return read_table(self.spark, self.table_path, schemas.SUPPLY_COLUMNS)
+        return replace_table(supply.supply_from_net(net).select(*schemas.SUPPLY_COLUMNS), self.table_path)
 
 
 class WeeklyStakingStore:
@@ -73,20 +72,18 @@ class WeeklyStakingStore:
         return staking.weekly_vault_flows(batch).select("vault_id", "week", "net_staked", "rewards", "has_reward")
 
     def merge(self, batch: Ledger, batch_id: str) -> DataFrame:
-        part = self.partials(batch).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(part, self.partials_path, ["batch_id"])
+        put(self.partials(batch), self.partials_path, batch_id)
         return self.publish()
 
     def publish(self) -> DataFrame:
-        parts = self.spark.read.schema(STAKING_PARTIALS).parquet(self.partials_path)
+        parts = stored(self.spark, self.partials_path, STAKING_PARTIALS)
         weekly = parts.groupBy("vault_id", "week").agg(
             F.sum("net_staked").cast(AMOUNT).alias("net_staked"),
             F.sum("rewards").cast(AMOUNT).alias("rewards"),
             F.bool_or("has_reward").alias("has_reward"),
         )
         table = staking.staking_table_from_balance(staking.balance_from_flows(weekly))
-        replace_table(table, self.table_path)
-        return read_table(self.spark, self.table_path, schemas.STAKING_COLUMNS)
+        return replace_table(table.select(*schemas.STAKING_COLUMNS), self.table_path)
 
 
 def split_by_arrival(ledger: Ledger, cutoff) -> tuple[Ledger, Ledger]:

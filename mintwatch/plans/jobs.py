@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mintwatch.plans import activity, approx, forecast, holders, incremental, publish, quality, report, staking, supply
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import open_folder
-from mintwatch.sources.storage import run_folder
+from mintwatch.sources.storage import job_folder, run_folder
 from mintwatch.streaming import ledger_streams
 from mintwatch.streaming.feed import transfer_feed
 
@@ -199,29 +199,29 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_thread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly run: tables and outbox written under the shared folder; the messages as stored."""
-    return publish.weekly_thread(open_folder(spark, data_dir), run_folder(spark, "weekly_thread"))
+    return publish.weekly_thread(open_folder(spark, data_dir), job_folder(spark, "weekly_thread", data_dir))
 
 
 def weekly_thread_previous_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly run with history taken from the week just before the latest."""
-    out = run_folder(spark, "weekly_thread_previous_week")
+    out = job_folder(spark, "weekly_thread_previous_week", data_dir)
     return publish.weekly_thread(open_folder(spark, data_dir), out, previous_week_only=True)
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of every supply week, written to the outbox partition of its week."""
-    return publish.report_backfill(open_folder(spark, data_dir), run_folder(spark, "report_backfill"))
+    return publish.report_backfill(open_folder(spark, data_dir), job_folder(spark, "report_backfill", data_dir))
 
 
 def weekly_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply job: the weekly supply table as written."""
-    path = os.path.join(run_folder(spark, "weekly_supply_table"), "weekly_supply")
+    path = os.path.join(job_folder(spark, "weekly_supply_table", data_dir), "weekly_supply")
     return publish.write_supply_table(open_folder(spark, data_dir), path)
 
 
 def weekly_staking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staking job: the weekly staking table as written."""
-    path = os.path.join(run_folder(spark, "weekly_staking_table"), "weekly_staking")
+    path = os.path.join(job_folder(spark, "weekly_staking_table", data_dir), "weekly_staking")
     return publish.write_staking_table(open_folder(spark, data_dir), path)
 
 
@@ -386,7 +386,7 @@ DEFAULT_MERGE_CUTOFF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after loading the delivered transfers: good rows, every column, plus week."""
     ledger = open_folder(spark, data_dir)
-    ledger_path, quarantine_path = ingest.paths(run_folder(spark, "ingest_transfers"))
+    ledger_path, quarantine_path = ingest.paths(job_folder(spark, "ingest_transfers", data_dir))
     ingest.load(ledger.transfers, ledger.tokens, ledger_path, quarantine_path, "delivery")
     return ingest.read_ledger(spark, ledger_path)
 
@@ -401,7 +401,7 @@ def supply_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly supply stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
     ledger = open_folder(spark, data_dir)
     before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
-    store = incremental.WeeklySupplyStore(spark, run_folder(spark, "supply_incremental_merge"))
+    store = incremental.WeeklySupplyStore(spark, job_folder(spark, "supply_incremental_merge", data_dir))
     store.merge(before, "arrived-before-2025-09-01")
     return store.merge(after, "arrived-from-2025-09-01")
 
@@ -410,7 +410,7 @@ def staking_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly staking stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
     ledger = open_folder(spark, data_dir)
     before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
-    store = incremental.WeeklyStakingStore(spark, run_folder(spark, "staking_incremental_merge"))
+    store = incremental.WeeklyStakingStore(spark, job_folder(spark, "staking_incremental_merge", data_dir))
     store.merge(before, "arrived-before-2025-09-01")
     return store.merge(after, "arrived-from-2025-09-01")
 
@@ -418,42 +418,40 @@ def staking_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams over the transfer feed
 
 
+# Each stream keeps its progress and tables in the folder ``state`` and goes on from there
+# when it is started again with that folder. Without one, it reads the feed from its start.
+
+
 def _feed_ledger(spark: SparkSession, data_dir: str):
     ledger = open_folder(spark, data_dir)
     return ledger.with_transfers(transfer_feed(spark, f"{data_dir}/transfers.parque[t]"))
 
 
-def stream_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_net_minted(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """label, week, net_minted kept up to date from the transfer feed."""
-    return ledger_streams.run_weekly_net_minted(_feed_ledger(spark, data_dir), run_folder(spark, "stream_weekly_net_minted"))
+    return ledger_streams.run_weekly_net_minted(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_weekly_net_minted"))
 
 
-def stream_weekly_stake_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_stake_flows(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """vault_id, week, inflow, outflow, rewards kept up to date from the transfer feed."""
-    return ledger_streams.run_weekly_stake_flows(
-        _feed_ledger(spark, data_dir), run_folder(spark, "stream_weekly_stake_flows")
-    )
+    return ledger_streams.run_weekly_stake_flows(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_weekly_stake_flows"))
 
 
-def stream_latest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_supply(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """label, last_week, supply kept up to date from the transfer feed."""
-    return ledger_streams.run_latest_supply(_feed_ledger(spark, data_dir), run_folder(spark, "stream_latest_supply"))
+    return ledger_streams.run_latest_supply(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_latest_supply"))
 
 
-def stream_mint_burn_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mint_burn_watermarked(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """label, week, minted, burned, net_minted, mint_rows, burn_rows with a 14-day watermark."""
-    return ledger_streams.run_mint_burn_watermarked(
-        _feed_ledger(spark, data_dir), run_folder(spark, "stream_mint_burn_watermarked")
-    )
+    return ledger_streams.run_mint_burn_watermarked(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_mint_burn_watermarked"))
 
 
-def stream_ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_transfers(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The ledger loaded from the transfer feed, micro-batch by micro-batch."""
-    return ledger_streams.run_ingest(_feed_ledger(spark, data_dir), run_folder(spark, "stream_ingest_transfers"))[0]
+    return ledger_streams.run_ingest(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_ingest_transfers"))[0]
 
 
-def stream_report_on_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_on_week_close(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The outbox of reports written as weeks close in the transfer feed."""
-    return ledger_streams.run_report_on_week_close(
-        _feed_ledger(spark, data_dir), run_folder(spark, "stream_report_on_week_close")
-    )
+    return ledger_streams.run_report_on_week_close(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_report_on_week_close"))

@@ -2,7 +2,7 @@
 
 A run reads the ledger and registries once (see :func:`series_view`), writes
 the weekly supply and staking tables (each replaced as a whole), reads them back, and writes the seven
-report messages to an outbox partitioned by ``report_week``. Rewriting a
+report messages to an outbox. Rewriting a
 report week replaces its seven rows and leaves other weeks untouched, and a
 stopped run can simply be started again. Reading the weekly tables back cuts
 the lineage to the ledger scan before the report fans out into many small
@@ -21,7 +21,7 @@ from mintwatch.operators import flows
 from mintwatch.plans import report, staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.storage import ensure_checkpoint_dir, overwrite_partitions, read_table, replace_table
+from mintwatch.sources.storage import ensure_checkpoint_dir, put, replace_table, stored
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -65,23 +65,21 @@ def asset_name(ledger: Ledger) -> str:
 
 def write_supply_table(ledger: Ledger, path: str) -> DataFrame:
     """Compute and replace the weekly supply table; return it as stored."""
-    replace_table(supply.weekly_supply(ledger).select(*schemas.SUPPLY_COLUMNS), path)
-    return read_table(ledger.spark, path, schemas.SUPPLY_COLUMNS)
+    return replace_table(supply.weekly_supply(ledger).select(*schemas.SUPPLY_COLUMNS), path)
 
 
 def write_staking_table(ledger: Ledger, path: str) -> DataFrame:
     """Compute and replace the weekly staking table; return it as stored."""
-    replace_table(staking.weekly_staking_table(ledger).select(*schemas.STAKING_COLUMNS), path)
-    return read_table(ledger.spark, path, schemas.STAKING_COLUMNS)
+    return replace_table(staking.weekly_staking_table(ledger).select(*schemas.STAKING_COLUMNS), path)
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:
     """Write report messages, replacing only the report weeks present in ``messages``."""
-    overwrite_partitions(messages.select(*[f.name for f in OUTBOX_SCHEMA.fields]), path, ["report_week"])
+    put(messages.select(*OUTBOX_SCHEMA.fieldNames()), path)
 
 
 def read_outbox(spark, path: str) -> DataFrame:
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*schemas.REPORT_COLUMNS)
+    return stored(spark, path, OUTBOX_SCHEMA, ["report_week", "seq"]).select(*schemas.REPORT_COLUMNS)
 
 
 def weekly_thread(

@@ -8,11 +8,10 @@ A delivered row is bad when, checked in this order:
 3. ``arrived_before_block``: it reached the ledger before its block time.
 
 Good rows keep every column, gain their UTC ``week``, and are written to the
-ledger partitioned by ``chain`` and ``block_date``. A third partition level,
-``load_id``, names the delivery, so re-running a load replaces exactly that
-load's files (dynamic partition overwrite) and leaves the same ledger. Bad
-rows go to a quarantine table, also keyed by load, with the first rule they
-fail. Null amounts and symbols are not errors: downstream jobs treat them.
+ledger partitioned by ``chain`` and ``block_date``. Every load has an id, and
+loading a delivery again under its id takes the place of all that it brought
+before, also on days it no longer has rows for. Bad rows go to a quarantine
+table, also by load, with the first rule they fail. Null amounts and symbols are not errors: downstream jobs treat them.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 from mintwatch.functions.time import utc_day, utc_week
 from mintwatch.sources import schemas
 from mintwatch.sources.registry import TokenRegistry
-from mintwatch.sources.storage import overwrite_partitions
+from mintwatch.sources.storage import put, stored
 
 ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 LEDGER_COLUMNS = schemas.TRANSFER_COLUMNS + ["week"]
@@ -38,7 +37,6 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("week", T.DateType()),
         T.StructField("chain", T.StringType()),
         T.StructField("block_date", T.DateType()),
-        T.StructField("load_id", T.StringType()),
     ]
 )
 
@@ -49,7 +47,6 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("event_index", T.IntegerType()),
         T.StructField("inserted_timestamp", T.TimestampType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("load_id", T.StringType()),
     ]
 )
 
@@ -91,20 +88,17 @@ def bad_rows(classified: DataFrame) -> DataFrame:
 def load(delivery: DataFrame, tokens: TokenRegistry, ledger_path: str, quarantine_path: str, load_id: str) -> None:
     """Validate one delivery and write it; re-running the same ``load_id`` is idempotent."""
     classified = classify(delivery, tokens)
-    tag = F.lit(load_id).alias("load_id")
-    overwrite_partitions(
-        good_rows(classified).select("*", tag), ledger_path, ["chain", "block_date", "load_id"]
-    )
-    overwrite_partitions(bad_rows(classified).select("*", tag), quarantine_path, ["load_id"])
+    put(good_rows(classified), ledger_path, load_id, ["chain", "block_date"])
+    put(bad_rows(classified), quarantine_path, load_id)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger with its declared schema; transfer columns plus ``week``."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select(*LEDGER_COLUMNS)
+    return stored(spark, ledger_path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    return stored(spark, quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
 def paths(root: str) -> tuple[str, str]:

@@ -5,13 +5,17 @@ Published tables live under the shared folder that the cluster names in
 under an explicit location passed by the caller. Nothing is written to a
 machine-local temporary folder.
 
-Two write modes cover the jobs:
+Nothing that is stored is ever deleted or overwritten. Each write adds a
+version to its table, and readers see the newest one:
 
-* replace: the table is rewritten as a whole; re-running a job gives the
-  same table.
-* partition overwrite: only the partitions present in the new rows are
-  replaced (``partitionOverwriteMode=dynamic``); others are left untouched,
-  so rewriting one report week or one load is idempotent.
+* a write with a name (a load, a batch, or the whole table) takes the place of
+  what the same name wrote before, also when it has no rows;
+* a write without a name adds rows, and of rows with equal keys the newest counts.
+
+A version counts once its name is written, which is the last step, so a
+stopped write is never seen and can simply be repeated. Versions are numbered
+by the clock of the machine that starts the write. Remove versions that are no
+longer needed with the retention rules of the store.
 
 Partitioned writes first rebalance rows by the partition columns (the
 ``REBALANCE`` hint). Each output partition is then written by few tasks
@@ -23,10 +27,14 @@ not become a single straggling writer.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class StorageError(RuntimeError):
@@ -57,25 +65,40 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "mintwatch-runs", job, uuid.uuid4().hex)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the whole table at ``path``."""
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over the tables in ``source``, the same in every run."""
+    return os.path.join(shared_root(spark), "mintwatch-tables", job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
+def put(df: DataFrame, path: str, name: str | None = None, partition_by: list[str] | None = None) -> None:
+    """Add ``df`` to the table at ``path``, in place of what ``name`` wrote before."""
+    version = time.time_ns()
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/rows/version={version}")
+    named = df.sparkSession.range(1).select(F.lit(name or str(version)).alias("name"))
+    named.write.parquet(f"{path}/names/version={version}")
+
+
+def stored(spark: SparkSession, path: str, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
+    """The table at ``path``; with ``keys``, only the newest row of each key."""
+    names = spark.read.schema("name STRING, version BIGINT").parquet(f"{path}/names")
+    newest = names.groupBy("name").agg(F.max("version").alias("version")).select("version")
+    versioned = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    rows = spark.read.schema(versioned).parquet(f"{path}/rows").join(newest, "version")
+    if keys:
+        row = F.struct(*schema.fieldNames())
+        return rows.groupBy(*keys).agg(F.max_by(row, "version").alias("_row")).select("_row.*")
+    return rows.select(*schema.fieldNames())
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the whole table at ``path`` and return it as stored."""
+    put(df, path, "table")
+    return stored(df.sparkSession, path, df.schema)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was put at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/names")
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -1,16 +1,13 @@
-"""The transfer feed as a stream, and an idempotent upsert sink.
+"""The transfer feed as a stream, and the tables that streams keep up to date.
 
 The feed is a folder of delivered Parquet files, or one file, read with the declared
 ledger schema (a streaming file source never infers). Files are taken in
 arrival order, ``max_files`` per micro-batch.
 
-Serving tables are plain Parquet tables partitioned by one key column. An
-upsert rewrites only the partitions a micro-batch touches: the stored rows of
-those partitions whose keys are not in the batch, plus the batch rows, are
-written back with dynamic partition overwrite. Streaming aggregations emit
-absolute values (the whole weekly sum, not an increment), so replaying a
-micro-batch after a failure writes the same rows again and the upsert is
-idempotent; the query checkpoint records which micro-batches are done.
+Streaming aggregations emit absolute values (the whole weekly sum, not an
+increment). A micro-batch adds its rows to the serving table, and the newest
+row of each key counts. So a batch costs as much as the rows it changes, and
+one that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mintwatch.sources import schemas
-from mintwatch.sources.storage import ensure_checkpoint_dir, overwrite_partitions
+from mintwatch.sources.storage import stored, table_exists
 
 
 def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1000) -> DataFrame:
@@ -33,33 +30,12 @@ def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def served(rows: DataFrame, path: str) -> DataFrame:
+def served(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """The serving table at ``path``, in the schema of the stream that feeds it; empty before the first row."""
     spark = rows.sparkSession
     if not table_exists(spark, path):
         return spark.createDataFrame([], rows.schema)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def upsert(updates: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
-    """Replace rows of ``path`` that share ``keys`` with ``updates``, insert the others."""
-    spark = updates.sparkSession
-    merged = updates
-    if table_exists(spark, path):
-        stored = spark.read.schema(updates.schema).parquet(path)
-        touched = updates.select(partition_by).distinct()
-        kept = stored.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*stored.columns))
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged, path, [partition_by])
+    return stored(spark, path, rows.schema, keys)
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -6,12 +6,12 @@ join with the registry), and keeps a serving table up to date:
 
 * weekly net minted, weekly vault flows and current supply: a streaming
   aggregation without watermark, so late rows, however late, update their
-  week; changed keys are emitted in update mode and upserted.
+  week; changed keys are emitted in update mode.
 * watermarked weekly mints and burns: the aggregation is keyed by a
   Monday-aligned seven-day event-time window and a watermark, so rows later
   than the allowed delay are dropped and closed weeks leave the state store.
 * ingestion: every micro-batch is validated and loaded with its batch id as
-  load id, so a replayed micro-batch overwrites its own files only.
+  load id, so a replayed micro-batch takes the place of its own rows only.
 * report on week close: micro-batches are loaded into the ledger and merged
   into weekly supply and staking stores; when the latest block time seen
   passes the end of a week plus a grace period, that week's report is built
@@ -27,6 +27,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mintwatch.functions.time import MICROS_PER_DAY, utc_day, utc_week
 from mintwatch.operators import flows
@@ -34,21 +35,20 @@ from mintwatch.plans import incremental, publish, report
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT, TRANSFER_COLUMNS
-from mintwatch.sources.storage import overwrite_partitions
-from mintwatch.streaming.feed import checkpoint_path, run_to_end, served, table_exists, upsert
+from mintwatch.sources.storage import put, stored, table_exists
+from mintwatch.streaming.feed import checkpoint_path, run_to_end, served
 
 WATERMARK_DELAY = "14 days"
 WEEK_CLOSE_GRACE_SECONDS = 2 * 86_400
-HORIZON_SCHEMA = "latest_block TIMESTAMP, batch_id STRING"
+HORIZON_SCHEMA = T.StructType().add("latest_block", "timestamp")
 
 
-def _foreach_upsert(path: str, keys: list[str], partition_by: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        upsert(batch, path, keys, partition_by)
-        batch.unpersist()
-
-    return write
+def _serve(rows: DataFrame, out_root: str, name: str, keys: list[str]) -> DataFrame:
+    """Run the stream ``rows`` to its end and return its serving table, one row per key."""
+    table = os.path.join(out_root, name)
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: put(batch, table))
+    run_to_end(writer, checkpoint_path(out_root, name))
+    return served(rows, table, keys)
 
 
 def weekly_net_minted_stream(ledger: Ledger) -> DataFrame:
@@ -60,14 +60,7 @@ def weekly_net_minted_stream(ledger: Ledger) -> DataFrame:
 
 
 def run_weekly_net_minted(ledger: Ledger, out_root: str) -> DataFrame:
-    table = os.path.join(out_root, "weekly_net_minted")
-    writer = (
-        weekly_net_minted_stream(ledger)
-        .writeStream.outputMode("update")
-        .foreachBatch(_foreach_upsert(table, ["label", "week"], "label"))
-    )
-    run_to_end(writer, checkpoint_path(out_root, "weekly_net_minted"))
-    return served(weekly_net_minted_stream(ledger), table)
+    return _serve(weekly_net_minted_stream(ledger), out_root, "weekly_net_minted", ["label", "week"])
 
 
 def weekly_stake_flows_stream(ledger: Ledger) -> DataFrame:
@@ -82,14 +75,7 @@ def weekly_stake_flows_stream(ledger: Ledger) -> DataFrame:
 
 
 def run_weekly_stake_flows(ledger: Ledger, out_root: str) -> DataFrame:
-    table = os.path.join(out_root, "weekly_stake_flows")
-    writer = (
-        weekly_stake_flows_stream(ledger)
-        .writeStream.outputMode("update")
-        .foreachBatch(_foreach_upsert(table, ["vault_id", "week"], "vault_id"))
-    )
-    run_to_end(writer, checkpoint_path(out_root, "weekly_stake_flows"))
-    return served(weekly_stake_flows_stream(ledger), table)
+    return _serve(weekly_stake_flows_stream(ledger), out_root, "weekly_stake_flows", ["vault_id", "week"])
 
 
 def latest_supply_stream(ledger: Ledger) -> DataFrame:
@@ -100,12 +86,7 @@ def latest_supply_stream(ledger: Ledger) -> DataFrame:
 
 
 def run_latest_supply(ledger: Ledger, out_root: str) -> DataFrame:
-    table = os.path.join(out_root, "latest_supply")
-    writer = (
-        latest_supply_stream(ledger).writeStream.outputMode("update").foreachBatch(_foreach_upsert(table, ["label"], "label"))
-    )
-    run_to_end(writer, checkpoint_path(out_root, "latest_supply"))
-    return served(latest_supply_stream(ledger), table)
+    return _serve(latest_supply_stream(ledger), out_root, "latest_supply", ["label"])
 
 
 def mint_burn_watermarked_stream(ledger: Ledger, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -139,14 +120,7 @@ def mint_burn_watermarked_stream(ledger: Ledger, delay: str = WATERMARK_DELAY) -
 
 
 def run_mint_burn_watermarked(ledger: Ledger, out_root: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    table = os.path.join(out_root, "mint_burn_watermarked")
-    writer = (
-        mint_burn_watermarked_stream(ledger, delay)
-        .writeStream.outputMode("update")
-        .foreachBatch(_foreach_upsert(table, ["label", "week"], "label"))
-    )
-    run_to_end(writer, checkpoint_path(out_root, "mint_burn_watermarked"))
-    return served(mint_burn_watermarked_stream(ledger, delay), table)
+    return _serve(mint_burn_watermarked_stream(ledger, delay), out_root, "mint_burn_watermarked", ["label", "week"])
 
 
 def run_ingest(ledger: Ledger, out_root: str) -> tuple[DataFrame, DataFrame]:
@@ -205,14 +179,12 @@ def run_report_on_week_close(
         ingest.load(batch, tokens, ledger_path, quarantine_path, load_id)
         good = ingest.good_rows(ingest.classify(batch, tokens)).select(*TRANSFER_COLUMNS)
         latest = good.agg(F.max("block_timestamp").alias("latest_block")).where(F.col("latest_block").isNotNull())
-        overwrite_partitions(latest.withColumn("batch_id", F.lit(load_id)), horizon_path, ["batch_id"])
+        put(latest, horizon_path, load_id)
         view = ledger.with_transfers(good)
         weekly = supply_store.merge(view, load_id)
         table = staking_store.merge(view, load_id)
         batch.unpersist()
-        if not table_exists(spark, horizon_path):
-            return
-        horizon = spark.read.schema(HORIZON_SCHEMA).parquet(horizon_path)
+        horizon = stored(spark, horizon_path, HORIZON_SCHEMA)
         closed = closed_report_weeks(weekly, horizon, grace_seconds)
         if table_exists(spark, outbox):
             done = publish.read_outbox(spark, outbox).select("report_week").distinct()

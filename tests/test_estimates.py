@@ -234,3 +234,10 @@ def test_quantiles_count_repeated_rows(spark):
     assert r["rows"] == 5
     assert r["p50"] == Decimal("5")
     assert r["p99"] == Decimal("9")
+
+
+def test_quantiles_are_stored_amounts_beyond_double_precision(spark):
+    # Made-up amount with more digits than a double holds.
+    rows = [("ethereum", "2024-01-02 00:00:00", "tok_ethereum", "a", "b", "TKN", "98765432109.123457")]
+    r = approx.approx_transfer_quantiles(ledger_from(spark, rows)).collect()[0]
+    assert r["p50"] == r["p99"] == Decimal("98765432109.123457")

@@ -5,10 +5,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mintwatch.plans import incremental, publish, report, staking, supply
+from mintwatch.plans import incremental, jobs, publish, report, staking, supply
 from mintwatch.sources import ingest, schemas
 from mintwatch.sources.ledger import open_folder
 from mintwatch.sources.registry import RegistryError, TokenRegistry
@@ -60,6 +61,46 @@ def test_ingest_rules_and_idempotent_reload(spark):
     assert reasons == ["arrived_before_block", "bad_address", "bad_address", "unknown_chain"]
 
 
+def test_loading_a_corrected_delivery_leaves_only_its_rows(spark):
+    tokens = TokenRegistry.from_frame(spark.createDataFrame([("ethereum", HEX, "@ethereum", ZERO, "TKN", 18)], schema=schemas.TOKENS))
+
+    def delivery(*rows):
+        """Made-up mints: day of March 2024, recipient and amount."""
+        made = [transfer_row("ethereum", f"2024-03-{day:02d} 12:00:00", HEX, ZERO, to, "TKN", n, index=i) for i, (day, to, n) in enumerate(rows)]
+        return spark.createDataFrame(made, schema=schemas.TRANSFERS)
+
+    ledger_path, quarantine_path = ingest.paths(fresh("reload"))
+    ingest.load(delivery((1, HEX, 7)), tokens, ledger_path, quarantine_path, "other")
+    ingest.load(delivery((4, HEX, 1), (5, HEX, 2), (5, "0xBAD", 3)), tokens, ledger_path, quarantine_path, "d1")
+    ingest.load(delivery((5, HEX, 4)), tokens, ledger_path, quarantine_path, "d1")
+    assert sorted(r["amount"] for r in ingest.read_ledger(spark, ledger_path).collect()) == [4, 7]
+    assert ingest.read_quarantine(spark, quarantine_path).count() == 0
+    ingest.load(delivery((5, HEX, 4)).limit(0), tokens, ledger_path, quarantine_path, "d1")
+    assert [r["amount"] for r in ingest.read_ledger(spark, ledger_path).collect()] == [7]
+
+
+def test_running_a_job_again_serves_one_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = sorted(spark_rows(jobs.weekly_supply_table(spark, folder)))
+    assert first and sorted(spark_rows(jobs.weekly_supply_table(spark, folder))) == first
+
+
+def test_a_stopped_batch_is_written_once_when_the_stream_goes_on(spark, monkeypatch):
+    folder, state = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), fresh("stopped")
+    wrote = ledger_streams.put
+
+    def stop_after_writing(*args):
+        wrote(*args)
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(ledger_streams, "put", stop_after_writing)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_weekly_net_minted(spark, folder, state)
+    monkeypatch.setattr(ledger_streams, "put", wrote)
+    got = sorted(spark_rows(jobs.stream_weekly_net_minted(spark, folder, state)))
+    assert got == sorted(spark_rows(jobs.weekly_net_minted(spark, folder)))
+
+
 def test_outbox_rewrite_replaces_only_its_week(spark):
     ledger = golden(spark)
     out = fresh("outbox")
