@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintwatch.functions.ratios import compounded_pct, pct_change, safe_ratio, share_pct
+from mintwatch.functions.ratios import compounded_pct, safe_ratio, share_pct
 from mintwatch.operators import flows, series
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT, STAKING_COLUMNS
