@@ -97,3 +97,18 @@ def test_the_language_model_prefers_text_to_shuffled_words(spark, documents):
     own, other = (score(t, *model).agg(F.sum("log_likelihood") / F.sum("n_words")).first()[0] for t in (texts, shuffled))
     assert own > other + 1
     assert score(spark.createDataFrame([(None,), ("",)], "text string"), *model).agg(F.max("n_words"), F.min("log_likelihood")).first() == (0, 0.0)
+
+
+def test_rare_words_count_by_their_surroundings_and_number(spark):
+    # Made-up languages: five common words each, and 2,000 rare ones that occur two or six times.
+    common = {k: [f"{k}{c}" for c in "abcde"] for k in "xyz"}
+
+    def said(k, rare, at):
+        return " ".join(f"{common[k][(at + i) % 5]} {common[k][(at + 2 * i) % 5]} {w}" for i, w in enumerate(rare))
+
+    rare = {k: [f"{k}r{i}" for i in range(2000)] for k in "xyz"}
+    rows = [(said(k, rare[k][i : i + 20], i + again),) for k in "xyz" for again in range(6) for i in range(0, 2000 if again < 2 else 1000, 20)]
+    model = train(spark.createDataFrame(rows, "text string").coalesce(1), rounds=6)
+    tests = [("own", said("x", rare["x"][:1000], 3)), ("other", said("x", rare["y"][:1000], 3)), ("rarer", said("x", rare["x"][1000:], 3)), ("new", said("x", [f"new{i}" for i in range(1000)], 3))]
+    got = {r["kind"]: r["log_likelihood"] / 1000 for r in score(spark.createDataFrame(tests, "kind string, text string"), *model).select("row.kind", "log_likelihood").collect()}
+    assert got["own"] > got["other"] + 1 and got["own"] > got["rarer"] + 0.5
