@@ -74,10 +74,12 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", texts_
     Texts are chosen by their hash, so the choice is the same on every run.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    texts = rows.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"))
+    found = texts.groupBy("lang").agg(F.sum("n").alias("rows"), F.count("*").alias("texts")).collect()
+    sizes = {r["lang"]: r["rows"] for r in found}
     if not sizes:
         return LanguageModel([], np.zeros((SYMBOLS**3, 0), np.float32), np.zeros(0))
-    chance = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, texts_per_language / n)))
+    chance = F.create_map(*(F.lit(x) for r in found for x in (r["lang"], texts_per_language / r["texts"])))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance[F.col("lang")] * 1_000_000).dropDuplicates()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

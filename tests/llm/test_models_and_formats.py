@@ -90,6 +90,13 @@ def test_languages_of_held_out_texts(spark, documents):
     assert [tuple(r) for r in odd] == [("und", 0.0)]
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    # Made up: ten languages with 5,000 copies of one text each.
+    texts = spark.createDataFrame([(f"l{i}", f"{chr(97 + i) * 3} {chr(107 + i)}o " * 5) for i in range(10)], "lang string, text string")
+    model = learn(texts.crossJoin(spark.range(5000)), texts_per_language=50)
+    assert model.names == [f"l{i}" for i in range(10)]
+
+
 def test_the_language_model_prefers_text_to_shuffled_words(spark, documents):
     model = train(documents, rounds=2)
     texts = documents.where("lang = 'en' and n_chars > 1000").limit(100).select("doc_id", "text")
