@@ -17,10 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintwatch.llm.frames import packed
+from mintwatch.llm.frames import checkpointed, packed
 from mintwatch.llm.words import slices, text_bytes
 
 SYMBOLS = 96
@@ -112,8 +112,8 @@ def _code_lengths(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def identify(documents: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
     """Columns ``row`` (the input row), ``lang_pred``, ``score`` (the winner's probability) and ``symbol_bits``.
 
-    ``symbol_bits`` is the winner's average code length; a text that no learned
-    language explains costs more than log2(SYMBOLS) bits a symbol.
+    ``symbol_bits`` is the winner's average code length. A text in a language that
+    was not learned costs more than ``usual_bits`` allows.
     """
     names, bits, name_bits = model
 
@@ -143,3 +143,35 @@ def identify(documents: DataFrame, model: LanguageModel, *, text: str = "text")
     if not names:
         return rows.select("row", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbol_bits"))
     return rows.mapInArrow(score, kind).withColumn("score", F.when(F.col("lang_pred") == "und", 0.0).otherwise(F.col("score")))
+
+
+def usual_bits(labelled: DataFrame, *, text: str = "text", lang: str = "lang", share: float = 0.999, slack: float = 1.25) -> Column:
+    """The most ``symbol_bits`` of a text in the language found for it, for the rows of ``identify``.
+
+    Half of the different texts are held back from a model of the other half. A
+    language's limit is the median of its held-back texts and a margin. Short
+    texts vary more, so the margin goes by length: it is ``slack`` times what
+    ``share`` of the held-back texts of that length, or of a greater one, need.
+    """
+    half = F.pmod(F.xxhash64(F.col(text), F.lit("held back")), F.lit(2))
+    found = identify(labelled.where(half == 1).select(F.col(text).alias("text"), F.col(lang).alias("lang")), learn(labelled.where(half == 0), text=text, lang=lang))
+    size = F.floor(F.log2(F.octet_length(F.col("row")["text"]) + 1)).cast("int")
+    right = found.where((F.col("lang_pred") != "und") & (F.col("lang_pred") == F.col("row")["lang"]))
+    bits = checkpointed(right.select("lang_pred", "symbol_bits", size.alias("size"), F.xxhash64(F.col("row")["text"]).alias("hash")).distinct())
+    medians = {r[0]: r[1] for r in bits.groupBy("lang_pred").agg(F.percentile_approx("symbol_bits", 0.5)).collect()}
+    if not medians:
+        return F.lit(float(np.log2(SYMBOLS)))
+
+    def median(name: Column) -> Column:
+        return F.coalesce(F.create_map(*(F.lit(x) for pair in medians.items() for x in pair))[name], F.lit(max(medians.values())))
+
+    over = F.percentile_approx(F.col("symbol_bits") - median(F.col("lang_pred")), share, 100_000)
+    margins, most = [], 0.0
+    for at, margin in sorted(bits.groupBy("size").agg(over).collect(), reverse=True):
+        most = max(most, slack * margin)
+        margins.append((at, most))
+    own = F.floor(F.log2(F.octet_length(F.col("row")[text]) + 1))
+    margin = F.lit(margins[-1][1])
+    for at, most in reversed(margins):
+        margin = F.when(own >= at, most).otherwise(margin)
+    return median(F.col("lang_pred")) + margin

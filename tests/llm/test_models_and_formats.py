@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from mintwatch.llm.chat import format_chats, learned_text, parse
 from mintwatch.llm.curve import assign_shards, curve_index
 from mintwatch.llm.fluency import score, train
@@ -97,6 +98,15 @@ def test_a_language_of_many_copies_is_learned(spark):
     assert model.names == [f"l{i}" for i in range(10)]
 
 
+@pytest.mark.parametrize("left_out", ["en", "fr"])
+def test_texts_in_a_language_without_labels_are_dropped(spark, documents, left_out):
+    labelled = documents.withColumn("lang", F.when(F.col("lang") != left_out, F.col("lang")))
+    kept = keep_known_languages(spark, labelled, "").select("doc_id").withColumn("kept", F.lit(1))
+    long = documents.where("n_chars > 500").join(kept, "doc_id", "left").groupBy((F.col("lang") == left_out).alias("unknown"))
+    share = {r["unknown"]: r["share"] for r in long.agg(F.avg(F.coalesce("kept", F.lit(0))).alias("share")).collect()}
+    assert share[True] < 0.02 and share[False] > 0.99
+
+
 def test_the_language_model_prefers_text_to_shuffled_words(spark, documents):
     model = train(documents, rounds=2)
     texts = documents.where("lang = 'en' and n_chars > 1000").limit(100).select("doc_id", "text")
