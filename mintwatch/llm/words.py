@@ -32,6 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _VALUE = np.where(IS_WORD, mix(_LOWER + np.uint64(1)), np.uint64(0))
+#: For words between white space, compared as they are.
+SPACED = np.where((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)), np.uint64(0), mix(_BYTES + np.uint64(1)))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -77,23 +79,24 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 8 << 20) ->
             at = to
 
 
-def _block_end(data: np.ndarray, end: int) -> int:
+def _block_end(data: np.ndarray, end: int, in_word: np.ndarray) -> int:
     """The first byte at or after ``end`` that is in no word, so that no word is cut."""
     while end < len(data):
-        gaps = np.flatnonzero(~IS_WORD[data[end : end + BLOCK]])
+        gaps = np.flatnonzero(~in_word[data[end : end + BLOCK]])
         if len(gaps):
             return end + int(gaps[0])
         end += BLOCK
     return len(data)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    starts, ends, hashes, at = [], [], [], 0
+def find_words(data: np.ndarray, offsets: np.ndarray, value: np.ndarray = _VALUE) -> Words:
+    """All words of the texts in ``data``; ``value`` gives what each byte adds to a word's hash, 0 for bytes between words."""
+    starts, ends, hashes, at, in_word = [], [], [], 0, value != 0
     while at < len(data):
-        end = _block_end(data, at + BLOCK)
+        end = _block_end(data, at + BLOCK, in_word)
         block = data[at:end]
         flags = np.zeros(len(block) + 2, np.int8)
-        flags[1:-1] = IS_WORD[block]
+        flags[1:-1] = in_word[block]
         edges = np.diff(flags)
         begin, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         borders = np.unique(offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, end)]) - at
@@ -102,7 +105,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
             begin, stop = np.sort(np.append(begin, borders)), np.sort(np.append(stop, borders))
         up, down = (_UP, _DOWN) if len(block) <= BLOCK else (_powers(_BASE, len(block)), _powers(pow(_BASE, -1, 1 << 64), len(block)))
         total = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_VALUE[block] * up[: len(block)], out=total[1:])
+        np.cumsum(value[block] * up[: len(block)], out=total[1:])
         hashes.append(mix((total[stop] - total[begin]) * down[begin]))
         starts.append(begin + at)
         ends.append(stop + at)
