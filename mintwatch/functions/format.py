@@ -49,16 +49,30 @@ def compact_text(x: Column | str) -> Column:
     return out.otherwise(_pattern(v, PLAIN_DECIMALS))
 
 
+def _whole(v: Column) -> Column:
+    """The exact value of a double from 2^53 to 1e36 as DECIMAL(38,0); a plain cast goes through rounded text."""
+    unit = 1 << 60
+    high = F.floor(v / float(unit))
+    return high.cast("decimal(19,0)") * F.lit(unit).cast("decimal(19,0)") + (v - high.cast("double") * float(unit)).cast("long")
+
+
 def _large_text(v: Column) -> Column:
-    """Values from 1e15 by their 16 leading digits and zeros, if those read back as the same double; else null."""
-    digits = F.format_string("%.15e", v)
-    return F.when((v >= 1e15) & (v < 1e36) & (digits.cast("double") == v), digits.try_cast("decimal(38,1)").cast("string"))
+    """Whole values from 2^53 without exponent: the fewest leading digits that read back as the same double, then zeros."""
+    exact = _whole(v)
+    tries = []
+    for digits in (15, 16, 17):
+        step = F.rpad(F.lit("1"), F.length(exact.cast("string")) - digits + 1, F.lit("0")).cast("decimal(38,0)")
+        rounded = (exact + F.floor(step / 2)).cast("decimal(38,0)")
+        rounded = (rounded - rounded % step).cast("decimal(38,0)").cast("string")
+        tries.append(F.when(rounded.cast("double") == v, rounded))
+    return F.concat(F.coalesce(*tries), F.lit(".0"))
 
 
 def percent_text(x: Column | str) -> Column:
-    """Percent text: ``12.35%``; a negative value keeps its sign even at ``-0.0%``."""
+    """Percent text: ``12.35%``; a negative value keeps its sign even at ``-0.0%``, and infinity is ``inf%``."""
     v = _col(x).cast("double")
-    body = F.coalesce(_large_text(F.abs(v)), _pattern(F.abs(v), PERCENT_DECIMALS))
+    size = F.abs(v)
+    body = F.when(size == float("inf"), F.lit("inf")).when((size >= 2.0**53) & (size < 1e36), _large_text(size)).otherwise(_pattern(size, PERCENT_DECIMALS))
     signed = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), body, F.lit("%"))
     return F.when(v.isNull() | F.isnan(v), F.lit(MISSING)).otherwise(signed)
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from mintwatch.functions.ratios import share_pct
 from mintwatch.functions.time import utc_week
 from mintwatch.operators import flows, series
+from mintwatch.operators.clusters import components
+from mintwatch.plans.publish import materialize
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT
 
@@ -101,3 +103,83 @@ def holder_concentration(balances: DataFrame, small: int = 10, large: int = 100)
         share_pct(F.col("top_small"), F.col("held")).alias(f"top{small}_share_pct"),
         share_pct(F.col("top_large"), F.col("held")).alias(f"top{large}_share_pct"),
     )
+
+
+def holder_concentration_history(ledger: Ledger, small: int = 10, large: int = 100) -> DataFrame:
+    """``label, week, holders, held, top10_share_pct, top100_share_pct, gini`` at the end of every week.
+
+    Balances carry through weeks in which an address moved nothing. Equal
+    balances of a week are counted once. The Gini coefficient needs each
+    balance's place in the order of all of them: balances are dealt by their
+    number of digits and first three digits, counted inside such a bucket, and
+    the buckets before are added, so no task sorts a whole week.
+    """
+    (history,) = materialize(holder_balance_history(ledger))
+    last = history.agg(F.max("week")).scalar()
+    following = F.lead("week").over(Window.partitionBy("label", "address").orderBy("week"))
+    spans = history.withColumn("until", F.coalesce(F.date_sub(following, 7), last)).where("balance > 0")
+    every_week = F.sequence("week", "until", F.expr("INTERVAL 7 DAYS"))
+    counts = spans.select("label", F.explode(every_week).alias("week"), "balance").groupBy("label", "week", "balance").agg(F.count("*").alias("n"))
+
+    digits = (F.col("balance") * 1_000_000).cast("decimal(38,0)").cast("string")
+    bucket = F.struct(F.length(digits).alias("length"), F.left(digits, F.lit(3)).alias("first"))
+    within = Window.partitionBy("label", "week", "bucket").orderBy("balance")
+    placed = counts.withColumn("bucket", bucket).withColumn("upto", F.sum("n").over(within))
+    value, places = F.col("balance").cast("double"), F.col("n") * (F.col("upto") - F.col("n")) + F.col("n") * (F.col("n") + 1) / 2
+    buckets = placed.groupBy("label", "week", "bucket").agg(
+        F.sum("n").alias("n"), F.sum(F.col("balance") * F.col("n")).cast(AMOUNT).alias("held"), F.sum(value * places).alias("placed")
+    )
+    below = F.coalesce(F.sum("n").over(Window.partitionBy("label", "week").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    weekly = buckets.withColumn("placed", F.col("placed") + below * F.col("held").cast("double")).groupBy("label", "week").agg(
+        F.sum("n").alias("holders"), F.sum("held").cast(AMOUNT).alias("held"), F.sum("placed").alias("placed")
+    )
+
+    largest = Window.partitionBy("label", "week").orderBy(F.desc("balance"))
+    top = counts.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= large)
+    top = top.withColumn("before", F.sum("n").over(largest) - F.col("n"))
+    share = lambda k: F.sum(F.col("balance") * F.greatest(F.least(F.col("n"), k - F.col("before")), F.lit(0)))
+    tops = top.groupBy("label", "week").agg(share(small).alias("small"), share(large).alias("large"))
+
+    weeks = history.groupBy("label").agg(F.min("week").alias("first")).select("label", F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    n, held = F.col("holders"), F.col("held").cast("double")
+    return weeks.join(weekly, ["label", "week"], "left").join(tops, ["label", "week"], "left").select(
+        "label",
+        "week",
+        F.coalesce(n, F.lit(0)).alias("holders"),
+        F.coalesce("held", F.lit(0)).cast(AMOUNT).alias("held"),
+        share_pct(F.col("small"), F.col("held")).alias(f"top{small}_share_pct"),
+        share_pct(F.col("large"), F.col("held")).alias(f"top{large}_share_pct"),
+        F.round(2 * F.col("placed") / (n * held) - (n + 1) / n, 6).alias("gini"),
+    )
+
+
+def funding_clusters(ledger: Ledger) -> DataFrame:
+    """``label, address, cluster, addresses``: addresses linked by who first sent them tokens, in any number of steps.
+
+    Most addresses never fund another one. They take the cluster of their
+    funder at the end, so only funders take part in the search for components.
+    """
+    rows = flows.tracked_transfers(ledger).where("amount > 0 and to_address != zero_address and from_address != to_address")
+    exits = ledger.vaults.frame(ledger.spark).select("chain", F.col("exit_address").alias("from_address")).distinct().withColumn("is_exit", F.lit(True))
+    rows = rows.join(F.broadcast(exits), ["chain", "from_address"], "left")
+    funder = F.when((F.col("from_address") != F.col("zero_address")) & F.col("is_exit").isNull(), F.col("from_address"))
+    order = F.struct("block_timestamp", "block_number", "event_index", "tx_hash", "inserted_timestamp")
+    none = F.lit(None)
+    sides = F.array(
+        F.struct(F.col("to_address").alias("address"), order.alias("order"), funder.alias("funder")),
+        F.struct(F.col("from_address").alias("address"), F.when(none.cast("boolean"), order).alias("order"), none.cast("string").alias("funder")),
+    )
+    legs = rows.select("label", "zero_address", F.inline(sides)).where("address != zero_address")
+    # A struct keeps a null funder of the first row from being skipped.
+    first = F.min_by(F.struct("funder"), "order")["funder"]
+    (addresses,) = materialize(legs.groupBy("label", "address").agg(first.alias("funder")))
+
+    node = lambda c: F.struct("label", F.col(c).alias("address"))
+    links = addresses.where("funder is not null").select(node("address").alias("a"), node("funder").alias("b"))
+    funders = links.select(F.col("b").alias("a")).distinct()
+    roots = components(links.join(funders, "a", "left_semi")).select(F.col("node").alias("hub"), "root")
+    hub = F.when(F.col("is_funder") | F.col("funder").isNull(), node("address")).otherwise(node("funder"))
+    marked = addresses.join(funders.select("a.label", F.col("a.address").alias("address"), F.lit(True).alias("is_funder")), ["label", "address"], "left")
+    (members,) = materialize(marked.withColumn("hub", hub).join(roots, "hub", "left").select("label", "address", F.coalesce("root", "hub").alias("root")))
+    clusters = members.groupBy("root").agg(F.min("address").alias("cluster"), F.count("*").alias("addresses"))
+    return members.join(clusters, "root").select("label", "address", "cluster", "addresses")

@@ -14,10 +14,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.plans import activity, approx, forecast, holders, incremental, publish, quality, report, staking, supply
+from mintwatch.plans import activity, approx, curation, forecast, holders, incremental, publish, quality, report, stakers, staking, supply, valuation
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import open_folder
-from mintwatch.sources.storage import job_folder, run_folder
+from mintwatch.sources.storage import job_folder, run_folder, written
 from mintwatch.streaming import ledger_streams
 from mintwatch.streaming.feed import transfer_feed
 
@@ -307,6 +307,66 @@ def holder_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.holder_balance_history(open_folder(spark, data_dir))
 
 
+def holder_concentration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, holders, held, top10_share_pct, top100_share_pct, gini at the end of every week."""
+    return holders.holder_concentration_history(open_folder(spark, data_dir))
+
+
+def funding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, address, cluster, addresses: groups of addresses that first funded one another."""
+    return holders.funding_clusters(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stakers
+
+
+def staker_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, address, deposited, withdrawn, stake, earned of every staker."""
+    return stakers.staker_earnings(open_folder(spark, data_dir))
+
+
+def vault_depositor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, week, depositors and how many of them still have a stake 4, 8 and 12 weeks later."""
+    return stakers.vault_depositor_retention(open_folder(spark, data_dir))
+
+
+def exit_queue_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vault_id, week, exits, unpaid and how long exits waited for their payout, as quantiles."""
+    return stakers.exit_queue_latency(stakers.exit_latencies(open_folder(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- value and movement
+
+
+def weekly_usd_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, price_usd, supply, supply_usd, staked, staked_usd."""
+    return valuation.weekly_usd_value(open_folder(spark, data_dir))
+
+
+def weekly_flow_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, volume, average_supply, velocity of ordinary transfers."""
+    return valuation.weekly_flow_velocity(open_folder(spark, data_dir))
+
+
+def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, start_time, end_time, hours, worst_price, amount of every spell off one dollar."""
+    return valuation.peg_breaks(open_folder(spark, data_dir))
+
+
+# ---------------------------------------------------------------- clean ledger
+
+
+def curated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger as written: one row per event, lower-case addresses, repaired amounts, first_inserted."""
+    table = os.path.join(run_folder(spark, "curated_ledger"), "ledger")
+    return curation.write_curated(open_folder(spark, data_dir).transfers, table)
+
+
+def supply_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, week, published_supply, current_supply, corrected_supply, correction."""
+    return curation.supply_restatement(open_folder(spark, data_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 

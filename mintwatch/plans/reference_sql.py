@@ -189,16 +189,12 @@ span AS (SELECT label, min(week) AS first_week, (SELECT max(week) FROM net) AS l
 grid AS (
     SELECT label, CAST(unnest(generate_series(first_week, last_week, INTERVAL 7 DAY)) AS DATE) AS week FROM span
 ),
-filled AS (
+gsup AS (
     SELECT g.label, g.week,
-           CAST(CASE WHEN n.label IS NULL THEN 0 ELSE n.net_minted END AS DECIMAL(38, 6)) AS net_minted
+           CAST(CASE WHEN n.label IS NULL THEN 0 ELSE n.net_minted END AS DECIMAL(38, 6)) AS net_minted,
+           CAST(sum(n.net_minted) OVER (PARTITION BY g.label ORDER BY g.week) AS DECIMAL(38, 6)) AS supply
     FROM grid g LEFT JOIN net n ON g.label = n.label AND g.week = n.week
 ),
-gsup AS (
-    SELECT label, week, net_minted,
-           CAST(sum(net_minted) OVER (PARTITION BY label ORDER BY week) AS DECIMAL(38, 6)) AS supply
-    FROM filled
-),
 gchg AS (
     SELECT label, week, net_minted, supply,
            (CAST(supply AS DOUBLE) / NULLIF(CAST(lag(supply) OVER (PARTITION BY label ORDER BY week) AS DOUBLE), 0) - 1)

@@ -97,14 +97,17 @@ def negative_supply_weeks(supply: DataFrame) -> DataFrame:
 def gap_filled_supply(net: DataFrame) -> DataFrame:
     """Weekly supply per label for every Monday from its first week to the latest week.
 
-    A quiet week has net 0 and carries the balance; an observed null net stays null.
+    A quiet week has net 0 and the supply of the week before, which is null until
+    the label's first known amount; an observed null net stays null.
     """
-    filled = series.fill_weeks(series.with_latest(net), ["label"], F.col("latest")).select(
+    observed = net.withColumn("supply", series.running_sum("net_minted", ["label"], "week").cast(AMOUNT))
+    filled = series.fill_weeks(series.with_latest(observed), ["label"], F.col("latest")).select(
         "label",
         "week",
         F.when(F.col("observed"), F.col("net_minted")).otherwise(F.lit(0)).cast(AMOUNT).alias("net_minted"),
+        "supply",
     )
-    return supply_from_net(filled)
+    return filled.withColumn("supply_change_pct", series.change_pct("supply", ["label"], "week"))
 
 
 def gap_filled_total_supply(filled: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_root(spark), "mintwatch-tables", job, hashlib.sha256(source.encode()).hexdigest()[:16])
 
 
+def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table to the new folder ``path`` and return it as stored."""
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def put(df: DataFrame, path: str, name: str | None = None, partition_by: list[str] | None = None) -> None:
     """Add ``df`` to the table at ``path``, in place of what ``name`` wrote before."""
     version = time.time_ns()

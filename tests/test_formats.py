@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ def _percent_python(x):
     if x is None or math.isnan(x):
         return "n/a"
     body = repr(abs(round(x, 2)))
+    if "e+" in body:
+        body = f"{Decimal(body):f}.0"
     return ("-" if x < 0 else "") + body + "%"
 
 
@@ -60,7 +63,7 @@ def test_compact_examples(spark, value, text):
 
 @pytest.mark.parametrize(
     "value,text",
-    [(5.0, "5.0%"), (12.3456, "12.35%"), (-0.001, "-0.0%"), (33.333333, "33.33%"), (2.675, "2.67%"), (None, "n/a")],
+    [(5.0, "5.0%"), (12.3456, "12.35%"), (-0.001, "-0.0%"), (33.333333, "33.33%"), (2.675, "2.67%"), (7.34360807124754e16, "73436080712475400.0%"), (-math.inf, "-inf%"), (None, "n/a")],
 )
 def test_percent_examples(spark, value, text):
     assert _apply(spark, percent_text, [value]) == [text]
@@ -76,7 +79,10 @@ def test_formats_match_python_on_random_values(spark):
     values = [round(rng.uniform(-2e6, 2e9), rng.randint(0, 6)) for _ in range(3000)]
     values += [rng.uniform(-500, 500) for _ in range(2000)]
     assert _apply(spark, compact_text, values) == [_compact_python(v) for v in values]
-    assert _apply(spark, percent_text, values) == [_percent_python(v) for v in values]
+    values += [rng.choice((-1, 1)) * rng.random() * 10 ** rng.randint(10, 36) for _ in range(20000)]
+    values += [rng.uniform(1e15, 9e15) for _ in range(5000)] + [10.0**n for n in range(14, 36)]
+    wrong = [(v, text) for v, text in zip(values, _apply(spark, percent_text, values), strict=True) if text != _percent_python(v)]
+    assert not wrong, (len(wrong), wrong[:5])
 
 
 def test_week_is_utc_monday_whatever_the_session_zone(spark):

@@ -5,8 +5,7 @@ and transfers of an untracked contract on the four test chains. The checks:
 final supply equals mints minus burns; daily legs add up to the weekly net;
 shares add up to 100 when the total is non-zero; row order, partitioning and
 unrelated transfers change nothing; gap filling leaves observed balances
-unchanged (a balance that is still null because every amount so far was
-null becomes 0 once a quiet week's 0 enters the running sum).
+unchanged, null ones included.
 """
 
 from __future__ import annotations
@@ -114,9 +113,5 @@ def test_supply_properties(spark, spec):
     for label, week, value in _collect(filled, "label", "week", "supply"):
         if (label, week) not in observed:
             continue
-        if observed[(label, week)] is None:
-            # Only null amounts so far: a carried quiet week adds a non-null 0.
-            assert value in (None, Decimal(0))
-        else:
-            assert observed[(label, week)] == value
+        assert observed[(label, week)] == value
     weekly.unpersist()
