@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mintwatch.plans import jobs
+from mintwatch.streaming.feed import feed_ledger
+from mintwatch.streaming.ledger_streams import STREAMS
 
 
 def job_names() -> list[str]:
@@ -40,12 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--state", help="folder where a stream keeps its progress and tables between runs")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     args = parser.parse_args(argv)
-    job = getattr(jobs, args.job)
-    if args.state and "state" not in inspect.signature(job).parameters:
+    if args.state and args.job not in STREAMS:
         parser.error(f"{args.job} is not a stream and keeps no state")
 
     spark = SparkSession.builder.appName(f"mintwatch-{args.job}").getOrCreate()
-    result = job(spark, args.folder, state=args.state) if args.state else job(spark, args.folder)
+    result = STREAMS[args.job](feed_ledger(spark, args.folder), args.state) if args.state else getattr(jobs, args.job)(spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:

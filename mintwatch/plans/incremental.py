@@ -3,10 +3,10 @@
 Recomputing all history each week rescans the whole ledger. A store instead
 keeps, per delivered batch, the weekly partial sums of that batch (one row
 per key and week it touches), under the name of the batch.
-Merging a batch scans only that batch, writes its partials (in place of
-earlier ones of that name, so merging a batch twice changes nothing and
-a stopped merge can be restarted) and republishes the weekly table from the
-partials: weekly sums add up across batches, then running balances and
+Merging a batch scans only that batch and adds its partial sums. Each sum of a
+batch counts once, so merging a batch twice changes nothing and a stopped merge
+can be restarted. The weekly table follows from the
+partial sums: they add up across batches, then running balances and
 changes are recomputed over the weekly rows. A late row lands in its own old
 week, and every later week of its key is corrected by the recomputation.
 The work after the batch scan grows with the number of weekly rows, not with
@@ -26,7 +26,7 @@ from mintwatch.plans import staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
 from mintwatch.sources.schemas import AMOUNT
-from mintwatch.sources.storage import put, replace_table, stored
+from mintwatch.sources.storage import append, appended
 
 
 SUPPLY_PARTIALS = T.StructType().add("label", "string").add("week", "date").add("net_minted", AMOUNT)
@@ -40,8 +40,7 @@ class WeeklySupplyStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.partials_path = os.path.join(root, "partials")
-        self.table_path = os.path.join(root, "weekly_supply")
+        self.partials_path = os.path.join(root, "supply_partials")
 
     @staticmethod
     def partials(batch: Ledger) -> DataFrame:
@@ -49,14 +48,14 @@ class WeeklySupplyStore:
         return sums.select("label", "week", "net_minted")
 
     def merge(self, batch: Ledger, batch_id: str) -> DataFrame:
-        """Add one batch (idempotent per ``batch_id``) and republish the table."""
-        put(self.partials(batch), self.partials_path, batch_id)
-        return self.publish()
+        """Add one batch (idempotent per ``batch_id``) and return the weekly table."""
+        append(self.partials(batch), self.partials_path, batch_id)
+        return self.table()
 
-    def publish(self) -> DataFrame:
-        parts = stored(self.spark, self.partials_path, SUPPLY_PARTIALS)
+    def table(self) -> DataFrame:
+        parts = appended(self.spark, self.partials_path, SUPPLY_PARTIALS, ["label", "week"])
         net = parts.groupBy("label", "week").agg(F.sum("net_minted").cast(AMOUNT).alias("net_minted"))
-        return replace_table(supply.supply_from_net(net).select(*schemas.SUPPLY_COLUMNS), self.table_path)
+        return supply.supply_from_net(net).select(*schemas.SUPPLY_COLUMNS)
 
 
 class WeeklyStakingStore:
@@ -64,26 +63,25 @@ class WeeklyStakingStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.partials_path = os.path.join(root, "partials")
-        self.table_path = os.path.join(root, "weekly_staking")
+        self.partials_path = os.path.join(root, "staking_partials")
 
     @staticmethod
     def partials(batch: Ledger) -> DataFrame:
         return staking.weekly_vault_flows(batch).select("vault_id", "week", "net_staked", "rewards", "has_reward")
 
     def merge(self, batch: Ledger, batch_id: str) -> DataFrame:
-        put(self.partials(batch), self.partials_path, batch_id)
-        return self.publish()
+        append(self.partials(batch), self.partials_path, batch_id)
+        return self.table()
 
-    def publish(self) -> DataFrame:
-        parts = stored(self.spark, self.partials_path, STAKING_PARTIALS)
+    def table(self) -> DataFrame:
+        parts = appended(self.spark, self.partials_path, STAKING_PARTIALS, ["vault_id", "week"])
         weekly = parts.groupBy("vault_id", "week").agg(
             F.sum("net_staked").cast(AMOUNT).alias("net_staked"),
             F.sum("rewards").cast(AMOUNT).alias("rewards"),
             F.bool_or("has_reward").alias("has_reward"),
         )
         table = staking.staking_table_from_balance(staking.balance_from_flows(weekly))
-        return replace_table(table.select(*schemas.STAKING_COLUMNS), self.table_path)
+        return table.select(*schemas.STAKING_COLUMNS)
 
 
 def split_by_arrival(ledger: Ledger, cutoff) -> tuple[Ledger, Ledger]:

@@ -10,16 +10,15 @@ table as read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintwatch.plans import activity, approx, curation, forecast, holders, incremental, publish, quality, report, stakers, staking, supply, valuation
+from mintwatch.plans import activity, approx, curation, forecast, holders, incremental, payouts, provenance, publish, quality, report, stakers, staking, supply, valuation
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import open_folder
-from mintwatch.sources.storage import job_folder, run_folder, written
-from mintwatch.streaming import ledger_streams
-from mintwatch.streaming.feed import transfer_feed
+from mintwatch.sources.storage import RunTables, run_folder
+from mintwatch.streaming.feed import feed_ledger
+from mintwatch.streaming.ledger_streams import STREAMS
 
 
 # ---------------------------------------------------------------- supply
@@ -199,30 +198,28 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_thread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly run: tables and outbox written under the shared folder; the messages as stored."""
-    return publish.weekly_thread(open_folder(spark, data_dir), job_folder(spark, "weekly_thread", data_dir))
+    return publish.weekly_thread(open_folder(spark, data_dir), RunTables(spark, "weekly_thread"))
 
 
 def weekly_thread_previous_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly run with history taken from the week just before the latest."""
-    out = job_folder(spark, "weekly_thread_previous_week", data_dir)
-    return publish.weekly_thread(open_folder(spark, data_dir), out, previous_week_only=True)
+    tables = RunTables(spark, "weekly_thread_previous_week")
+    return publish.weekly_thread(open_folder(spark, data_dir), tables, previous_week_only=True)
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of every supply week, written to the outbox partition of its week."""
-    return publish.report_backfill(open_folder(spark, data_dir), job_folder(spark, "report_backfill", data_dir))
+    return publish.report_backfill(open_folder(spark, data_dir), RunTables(spark, "report_backfill"))
 
 
 def weekly_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply job: the weekly supply table as written."""
-    path = os.path.join(job_folder(spark, "weekly_supply_table", data_dir), "weekly_supply")
-    return publish.write_supply_table(open_folder(spark, data_dir), path)
+    return publish.write_supply_table(open_folder(spark, data_dir), RunTables(spark, "weekly_supply_table"))
 
 
 def weekly_staking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staking job: the weekly staking table as written."""
-    path = os.path.join(job_folder(spark, "weekly_staking_table", data_dir), "weekly_staking")
-    return publish.write_staking_table(open_folder(spark, data_dir), path)
+    return publish.write_staking_table(open_folder(spark, data_dir), RunTables(spark, "weekly_staking_table"))
 
 
 def supply_change_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +314,26 @@ def funding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return holders.funding_clusters(open_folder(spark, data_dir))
 
 
+def supply_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, min_days, amount, holders, share_pct: how long balances have stayed where they are."""
+    return payouts.supply_age(open_folder(spark, data_dir))
+
+
+def holder_payout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, address, average_balance, payout of a million tokens for the first half of 2025, as written."""
+    return payouts.write_payouts(payouts.holder_payout(open_folder(spark, data_dir)), RunTables(spark, "holder_payout"))
+
+
+def token_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, address, reached_at, hops: when and how minted tokens could first have reached every address."""
+    return provenance.token_provenance(open_folder(spark, data_dir))
+
+
+def shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """chain, contract_address, users, shared, share_pct, lift of the other tokens that users of the tracked one use."""
+    return provenance.shared_users(open_folder(spark, data_dir))
+
+
 # ---------------------------------------------------------------- stakers
 
 
@@ -358,8 +375,7 @@ def peg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger as written: one row per event, lower-case addresses, repaired amounts, first_inserted."""
-    table = os.path.join(run_folder(spark, "curated_ledger"), "ledger")
-    return curation.write_curated(open_folder(spark, data_dir).transfers, table)
+    return curation.write_curated(open_folder(spark, data_dir).transfers, RunTables(spark, "curated_ledger"))
 
 
 def supply_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,9 +462,9 @@ DEFAULT_MERGE_CUTOFF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after loading the delivered transfers: good rows, every column, plus week."""
     ledger = open_folder(spark, data_dir)
-    ledger_path, quarantine_path = ingest.paths(job_folder(spark, "ingest_transfers", data_dir))
-    ingest.load(ledger.transfers, ledger.tokens, ledger_path, quarantine_path, "delivery")
-    return ingest.read_ledger(spark, ledger_path)
+    tables = RunTables(spark, "ingest_transfers")
+    ingest.load(ledger.transfers, ledger.tokens, tables, "delivery")
+    return ingest.read_ledger(spark, tables.path("ledger"))
 
 
 def quarantined_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,57 +477,58 @@ def supply_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly supply stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
     ledger = open_folder(spark, data_dir)
     before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
-    store = incremental.WeeklySupplyStore(spark, job_folder(spark, "supply_incremental_merge", data_dir))
-    store.merge(before, "arrived-before-2025-09-01")
-    return store.merge(after, "arrived-from-2025-09-01")
+    tables = RunTables(spark, "supply_incremental_merge")
+    store = incremental.WeeklySupplyStore(spark, tables.folder)
+    tables.replace(store.merge(before, "arrived-before-2025-09-01"), "weekly_supply")
+    return tables.replace(store.merge(after, "arrived-from-2025-09-01"), "weekly_supply")
 
 
 def staking_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly staking stored from rows that arrived before 2025-09-01 UTC, then merged with the rest."""
     ledger = open_folder(spark, data_dir)
     before, after = incremental.split_by_arrival(ledger, DEFAULT_MERGE_CUTOFF)
-    store = incremental.WeeklyStakingStore(spark, job_folder(spark, "staking_incremental_merge", data_dir))
-    store.merge(before, "arrived-before-2025-09-01")
-    return store.merge(after, "arrived-from-2025-09-01")
+    tables = RunTables(spark, "staking_incremental_merge")
+    store = incremental.WeeklyStakingStore(spark, tables.folder)
+    tables.replace(store.merge(before, "arrived-before-2025-09-01"), "weekly_staking")
+    return tables.replace(store.merge(after, "arrived-from-2025-09-01"), "weekly_staking")
 
 
 # ---------------------------------------------------------------- streams over the transfer feed
 
 
-# Each stream keeps its progress and tables in the folder ``state`` and goes on from there
-# when it is started again with that folder. Without one, it reads the feed from its start.
+# Each stream reads the feed from its start, in a new folder. To go on where one stopped, use the
+# command line with ``--state``.
 
 
-def _feed_ledger(spark: SparkSession, data_dir: str):
-    ledger = open_folder(spark, data_dir)
-    return ledger.with_transfers(transfer_feed(spark, f"{data_dir}/transfers.parque[t]"))
+def _run(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return STREAMS[name](feed_ledger(spark, data_dir), run_folder(spark, name))
 
 
-def stream_weekly_net_minted(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_weekly_net_minted(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, week, net_minted kept up to date from the transfer feed."""
-    return ledger_streams.run_weekly_net_minted(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_weekly_net_minted"))
+    return _run(spark, data_dir, "stream_weekly_net_minted")
 
 
-def stream_weekly_stake_flows(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_weekly_stake_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """vault_id, week, inflow, outflow, rewards kept up to date from the transfer feed."""
-    return ledger_streams.run_weekly_stake_flows(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_weekly_stake_flows"))
+    return _run(spark, data_dir, "stream_weekly_stake_flows")
 
 
-def stream_latest_supply(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_latest_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, last_week, supply kept up to date from the transfer feed."""
-    return ledger_streams.run_latest_supply(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_latest_supply"))
+    return _run(spark, data_dir, "stream_latest_supply")
 
 
-def stream_mint_burn_watermarked(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_mint_burn_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, week, minted, burned, net_minted, mint_rows, burn_rows with a 14-day watermark."""
-    return ledger_streams.run_mint_burn_watermarked(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_mint_burn_watermarked"))
+    return _run(spark, data_dir, "stream_mint_burn_watermarked")
 
 
-def stream_ingest_transfers(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger loaded from the transfer feed, micro-batch by micro-batch."""
-    return ledger_streams.run_ingest(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_ingest_transfers"))[0]
+    return _run(spark, data_dir, "stream_ingest_transfers")
 
 
-def stream_report_on_week_close(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_report_on_week_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of reports written as weeks close in the transfer feed."""
-    return ledger_streams.run_report_on_week_close(_feed_ledger(spark, data_dir), state or run_folder(spark, "stream_report_on_week_close"))
+    return _run(spark, data_dir, "stream_report_on_week_close")

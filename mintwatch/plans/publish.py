@@ -1,8 +1,8 @@
 """Publishing runs: weekly tables and the report outbox.
 
 A run reads the ledger and registries once (see :func:`series_view`), writes
-the weekly supply and staking tables (each replaced as a whole), reads them back, and writes the seven
-report messages to an outbox. Rewriting a
+the weekly supply and staking tables, reads them back, and writes the seven
+report messages to an outbox with one folder for each ``report_week``. Rewriting a
 report week replaces its seven rows and leaves other weeks untouched, and a
 stopped run can simply be started again. Reading the weekly tables back cuts
 the lineage to the ledger scan before the report fans out into many small
@@ -11,28 +11,14 @@ aggregations over the same weekly rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mintwatch.operators import flows
 from mintwatch.plans import report, staking, supply
 from mintwatch.sources import schemas
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.storage import ensure_checkpoint_dir, put, replace_table, stored
-
-OUTBOX_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("reply_to_seq", T.IntegerType()),
-        T.StructField("lines", T.ArrayType(T.StringType())),
-        T.StructField("text", T.StringType()),
-        T.StructField("report_week", T.DateType()),
-    ]
-)
-
+from mintwatch.sources.storage import RunTables, ensure_checkpoint_dir
 
 def materialize(*frames: DataFrame) -> tuple[DataFrame, ...]:
     """Checkpoint small weekly tables to the shared folder before a report fans out over them.
@@ -63,49 +49,41 @@ def asset_name(ledger: Ledger) -> str:
     return symbols[0] if symbols else "token"
 
 
-def write_supply_table(ledger: Ledger, path: str) -> DataFrame:
-    """Compute and replace the weekly supply table; return it as stored."""
-    return replace_table(supply.weekly_supply(ledger).select(*schemas.SUPPLY_COLUMNS), path)
-
-
-def write_staking_table(ledger: Ledger, path: str) -> DataFrame:
-    """Compute and replace the weekly staking table; return it as stored."""
-    return replace_table(staking.weekly_staking_table(ledger).select(*schemas.STAKING_COLUMNS), path)
+def write_supply_table(ledger: Ledger, tables: RunTables) -> DataFrame:
+    """Compute and write the weekly supply table; return it as stored."""
+    return tables.replace(supply.weekly_supply(ledger).select(*schemas.SUPPLY_COLUMNS), "weekly_supply")
 
 
-def write_outbox(messages: DataFrame, path: str) -> None:
-    """Write report messages, replacing only the report weeks present in ``messages``."""
-    put(messages.select(*OUTBOX_SCHEMA.fieldNames()), path)
+def write_staking_table(ledger: Ledger, tables: RunTables) -> DataFrame:
+    """Compute and write the weekly staking table; return it as stored."""
+    return tables.replace(staking.weekly_staking_table(ledger).select(*schemas.STAKING_COLUMNS), "weekly_staking")
 
 
-def read_outbox(spark, path: str) -> DataFrame:
-    return stored(spark, path, OUTBOX_SCHEMA, ["report_week", "seq"]).select(*schemas.REPORT_COLUMNS)
+def write_outbox(messages: DataFrame, tables: RunTables) -> DataFrame:
+    """Write report messages, replacing only the report weeks present in ``messages``; return the outbox."""
+    return tables.replace_partitions(messages, "outbox", ["report_week"]).select(*schemas.REPORT_COLUMNS)
 
 
 def weekly_thread(
     ledger: Ledger,
-    out_dir: str,
+    tables: RunTables,
     vault_id: str = report.DEFAULT_VAULT,
     previous_week_only: bool = False,
 ) -> DataFrame:
     """The whole weekly run; returns the seven messages of the report week as stored."""
     view = series_view(ledger)
-    supply_table = write_supply_table(view, os.path.join(out_dir, "weekly_supply"))
-    staking_table = write_staking_table(view, os.path.join(out_dir, "weekly_staking"))
+    supply_table = write_supply_table(view, tables)
+    staking_table = write_staking_table(view, tables)
     wording = report.Wording(asset=asset_name(ledger))
-    messages = report.weekly_report(supply_table, staking_table, vault_id, wording, previous_week_only)
-    outbox = os.path.join(out_dir, "outbox")
-    write_outbox(messages, outbox)
+    outbox = write_outbox(report.weekly_report(supply_table, staking_table, vault_id, wording, previous_week_only), tables)
     latest = supply_table.agg(F.max("week")).scalar()
-    return read_outbox(ledger.spark, outbox).where(F.col("report_week") == latest)
+    return outbox.where(F.col("report_week") == latest)
 
 
-def report_backfill(ledger: Ledger, out_dir: str, vault_id: str = report.DEFAULT_VAULT) -> DataFrame:
+def report_backfill(ledger: Ledger, tables: RunTables, vault_id: str = report.DEFAULT_VAULT) -> DataFrame:
     """Rebuild the report of every supply week into the outbox; returns the outbox."""
     view = series_view(ledger)
-    supply_table = write_supply_table(view, os.path.join(out_dir, "weekly_supply"))
-    staking_table = write_staking_table(view, os.path.join(out_dir, "weekly_staking"))
+    supply_table = write_supply_table(view, tables)
+    staking_table = write_staking_table(view, tables)
     wording = report.Wording(asset=asset_name(ledger))
-    outbox = os.path.join(out_dir, "outbox")
-    write_outbox(report.report_backfill(supply_table, staking_table, vault_id, wording), outbox)
-    return read_outbox(ledger.spark, outbox)
+    return write_outbox(report.report_backfill(supply_table, staking_table, vault_id, wording), tables)

@@ -235,7 +235,7 @@ scored AS (
            count(*) OVER w8 AS n,
            avg(CAST(coalesce(net_minted, 0) AS DOUBLE)) OVER w8 AS mean,
            stddev_pop(CAST(coalesce(net_minted, 0) AS DOUBLE)) OVER w8 AS sd
-    FROM filled
+    FROM gsup
     WINDOW w8 AS (PARTITION BY label ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
 )
 SELECT label, week, net_minted, mean, sd, (y - mean) / sd AS z
@@ -319,7 +319,7 @@ filled AS (
 fb AS (
     SELECT vault_id, week, net_staked, rewards,
            CAST(sum(net_staked) OVER (PARTITION BY vault_id ORDER BY week) AS DECIMAL(38, 6)) AS staked
-    FROM filled
+    FROM gsup
 ),
 fy AS (
     SELECT *, CASE WHEN staked > 0 THEN CAST(rewards AS DOUBLE) / CAST(staked AS DOUBLE) END AS weekly_yield FROM fb

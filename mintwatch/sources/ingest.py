@@ -8,7 +8,7 @@ A delivered row is bad when, checked in this order:
 3. ``arrived_before_block``: it reached the ledger before its block time.
 
 Good rows keep every column, gain their UTC ``week``, and are written to the
-ledger partitioned by ``chain`` and ``block_date``. Every load has an id, and
+ledger partitioned by load, ``chain`` and ``block_date``. Every load has an id, and
 loading a delivery again under its id takes the place of all that it brought
 before, also on days it no longer has rows for. Bad rows go to a quarantine
 table, also by load, with the first rule they fail. Null amounts and symbols are not errors: downstream jobs treat them.
@@ -16,8 +16,6 @@ table, also by load, with the first rule they fail. Null amounts and symbols are
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,7 @@ from pyspark.sql import types as T
 from mintwatch.functions.time import utc_day, utc_week
 from mintwatch.sources import schemas
 from mintwatch.sources.registry import TokenRegistry
-from mintwatch.sources.storage import put, stored
+from mintwatch.sources.storage import RunTables
 
 ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 LEDGER_COLUMNS = schemas.TRANSFER_COLUMNS + ["week"]
@@ -85,22 +83,17 @@ def bad_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def load(delivery: DataFrame, tokens: TokenRegistry, ledger_path: str, quarantine_path: str, load_id: str) -> None:
-    """Validate one delivery and write it; re-running the same ``load_id`` is idempotent."""
+def load(delivery: DataFrame, tokens: TokenRegistry, tables: RunTables, load_id: str) -> None:
+    """Validate one delivery and write it; loading the same ``load_id`` again replaces it."""
     classified = classify(delivery, tokens)
-    put(good_rows(classified), ledger_path, load_id, ["chain", "block_date"])
-    put(bad_rows(classified), quarantine_path, load_id)
+    tables.replace(good_rows(classified), f"ledger/load={load_id}", ["chain", "block_date"])
+    tables.replace(bad_rows(classified), f"quarantine/load={load_id}")
 
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger with its declared schema; transfer columns plus ``week``."""
-    return stored(spark, ledger_path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return stored(spark, quarantine_path, QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
-def paths(root: str) -> tuple[str, str]:
-    """Ledger and quarantine locations under one folder."""
-    return os.path.join(root, "ledger"), os.path.join(root, "quarantine")
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_COLUMNS)

@@ -1,21 +1,15 @@
 """Where jobs write, and how.
 
-Published tables live under the shared folder that the cluster names in
-``spark.checkpoint.dir`` (every executor and the driver can reach it), or
-under an explicit location passed by the caller. Nothing is written to a
-machine-local temporary folder.
+Jobs write plain Parquet tables under the shared folder that the cluster names in
+``spark.checkpoint.dir``, which every executor and the driver can reach. Nothing is
+written to a machine-local temporary folder.
 
-Nothing that is stored is ever deleted or overwritten. Each write adds a
-version to its table, and readers see the newest one:
-
-* a write with a name (a load, a batch, or the whole table) takes the place of
-  what the same name wrote before, also when it has no rows;
-* a write without a name adds rows, and of rows with equal keys the newest counts.
-
-A version counts once its name is written, which is the last step, so a
-stopped write is never seen and can simply be repeated. Versions are numbered
-by the clock of the machine that starts the write. Remove versions that are no
-longer needed with the retention rules of the store.
+* A batch run makes a new folder and keeps its tables there (:class:`RunTables`).
+  It can write a table or single partitions again, and thereby only replaces files of
+  its own. Folders of earlier runs stay until someone removes them.
+* A stream goes on in the folder where it stopped, so it only adds rows
+  (:func:`append`), marked with their micro-batch. A batch that is repeated after a stop
+  adds equal rows again, and readers count each key of a batch once.
 
 Partitioned writes first rebalance rows by the partition columns (the
 ``REBALANCE`` hint). Each output partition is then written by few tasks
@@ -27,9 +21,7 @@ not become a single straggling writer.
 
 from __future__ import annotations
 
-import hashlib
 import os
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,46 +57,49 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "mintwatch-runs", job, uuid.uuid4().hex)
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """The folder of ``job`` over the tables in ``source``, the same in every run."""
-    return os.path.join(shared_root(spark), "mintwatch-tables", job, hashlib.sha256(source.encode()).hexdigest()[:16])
+class RunTables:
+    """Parquet tables of one run, in a new folder that nothing else has written to."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.folder, name)
+
+    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Make ``df`` the whole table ``name`` and return it as stored."""
+        return self._write(df, name, partition_by or [], "static")
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        """Write ``df`` in place of the partitions that it has rows for; the others stay. Returns the whole table."""
+        return self._write(df, name, partition_by, "dynamic")
 
-def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table to the new folder ``path`` and return it as stored."""
-    df.write.partitionBy(*(partition_by or [])).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    def _write(self, df: DataFrame, name: str, partition_by: list[str], mode: str) -> DataFrame:
+        spread = df.hint("rebalance", *partition_by) if partition_by else df
+        spread.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
 
-def put(df: DataFrame, path: str, name: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Add ``df`` to the table at ``path``, in place of what ``name`` wrote before."""
-    version = time.time_ns()
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path}/rows/version={version}")
-    named = df.sparkSession.range(1).select(F.lit(name or str(version)).alias("name"))
-    named.write.parquet(f"{path}/names/version={version}")
+def append(df: DataFrame, path: str, batch: str | int) -> None:
+    """Add the rows of one batch to the table at ``path``."""
+    df.write.mode("append").parquet(f"{path}/batch={batch}")
 
 
-def stored(spark: SparkSession, path: str, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
-    """The table at ``path``; with ``keys``, only the newest row of each key."""
-    names = spark.read.schema("name STRING, version BIGINT").parquet(f"{path}/names")
-    newest = names.groupBy("name").agg(F.max("version").alias("version")).select("version")
-    versioned = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
-    rows = spark.read.schema(versioned).parquet(f"{path}/rows").join(newest, "version")
-    if keys:
-        row = F.struct(*schema.fieldNames())
-        return rows.groupBy(*keys).agg(F.max_by(row, "version").alias("_row")).select("_row.*")
-    return rows.select(*schema.fieldNames())
+def appended(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """``batch`` and the rows of every batch, each of its ``keys`` once; empty if no batch came yet."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(path).dropDuplicates(["batch", *keys])
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the whole table at ``path`` and return it as stored."""
-    put(df, path, "table")
-    return stored(df.sparkSession, path, df.schema)
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows that numbered batches appended, the one of the last batch for each of ``keys``."""
+    columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("batch").cast("long")).alias("_row")).select("_row.*")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything was put at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/names")
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -5,8 +5,8 @@ ledger schema (a streaming file source never infers). Files are taken in
 arrival order, ``max_files`` per micro-batch.
 
 Streaming aggregations emit absolute values (the whole weekly sum, not an
-increment). A micro-batch adds its rows to the serving table, and the newest
-row of each key counts. So a batch costs as much as the rows it changes, and
+increment). A micro-batch adds its rows to the serving table, and the row of the
+last batch counts for each key. So a batch costs as much as the rows it changes, and
 one that is replayed after a failure changes nothing.
 """
 
@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from mintwatch.sources import schemas
-from mintwatch.sources.storage import stored, table_exists
+from mintwatch.sources.ledger import Ledger, open_folder
 
 
 def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1000) -> DataFrame:
@@ -30,12 +30,9 @@ def transfer_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     )
 
 
-def served(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """The serving table at ``path``, in the schema of the stream that feeds it; empty before the first row."""
-    spark = rows.sparkSession
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], rows.schema)
-    return stored(spark, path, rows.schema, keys)
+def feed_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """The ledger in ``folder`` with its transfers as a stream."""
+    return open_folder(spark, folder).with_transfers(transfer_feed(spark, f"{folder}/transfers.parque[t]"))
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -10,9 +10,9 @@ join with the registry), and keeps a serving table up to date:
 * watermarked weekly mints and burns: the aggregation is keyed by a
   Monday-aligned seven-day event-time window and a watermark, so rows later
   than the allowed delay are dropped and closed weeks leave the state store.
-* ingestion: every micro-batch is validated and loaded with its batch id as
-  load id, so a replayed micro-batch takes the place of its own rows only.
-* report on week close: micro-batches are loaded into the ledger and merged
+* ingestion: rows are validated and written by Spark's file sink, which counts the
+  files of each micro-batch once, whatever happens in between.
+* report on week close: the good rows of each micro-batch are merged
   into weekly supply and staking stores; when the latest block time seen
   passes the end of a week plus a grace period, that week's report is built
   from the stores and written to the outbox.
@@ -34,21 +34,29 @@ from mintwatch.operators import flows
 from mintwatch.plans import incremental, publish, report
 from mintwatch.sources import ingest
 from mintwatch.sources.ledger import Ledger
-from mintwatch.sources.schemas import AMOUNT, TRANSFER_COLUMNS
-from mintwatch.sources.storage import put, stored, table_exists
-from mintwatch.streaming.feed import checkpoint_path, run_to_end, served
+from mintwatch.sources.schemas import AMOUNT, REPORT_COLUMNS, TRANSFER_COLUMNS
+from mintwatch.sources.storage import append, appended, newest
+from mintwatch.streaming.feed import checkpoint_path, run_to_end
 
 WATERMARK_DELAY = "14 days"
 WEEK_CLOSE_GRACE_SECONDS = 2 * 86_400
 HORIZON_SCHEMA = T.StructType().add("latest_block", "timestamp")
+MESSAGES = (
+    T.StructType()
+    .add("report_week", T.DateType())
+    .add("seq", T.IntegerType())
+    .add("reply_to_seq", T.IntegerType())
+    .add("lines", T.ArrayType(T.StringType()))
+    .add("text", T.StringType())
+)
 
 
 def _serve(rows: DataFrame, out_root: str, name: str, keys: list[str]) -> DataFrame:
     """Run the stream ``rows`` to its end and return its serving table, one row per key."""
     table = os.path.join(out_root, name)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: put(batch, table))
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: append(batch, table, batch_id))
     run_to_end(writer, checkpoint_path(out_root, name))
-    return served(rows, table, keys)
+    return newest(appended(rows.sparkSession, table, rows.schema, keys), keys)
 
 
 def weekly_net_minted_stream(ledger: Ledger) -> DataFrame:
@@ -123,20 +131,14 @@ def run_mint_burn_watermarked(ledger: Ledger, out_root: str, delay: str = WATERM
     return _serve(mint_burn_watermarked_stream(ledger, delay), out_root, "mint_burn_watermarked", ["label", "week"])
 
 
-def run_ingest(ledger: Ledger, out_root: str) -> tuple[DataFrame, DataFrame]:
-    """Load every micro-batch; returns the ledger and the quarantine as stored."""
-    ledger_path, quarantine_path = ingest.paths(out_root)
-    tokens = ledger.tokens
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ingest.load(batch, tokens, ledger_path, quarantine_path, f"stream-{batch_id:010d}")
-        batch.unpersist()
-
-    writer = ledger.transfers.writeStream.foreachBatch(load_batch)
-    run_to_end(writer, checkpoint_path(out_root, "ingest"))
-    spark = ledger.spark
-    return ingest.read_ledger(spark, ledger_path), ingest.read_quarantine(spark, quarantine_path)
+def run_ingest(ledger: Ledger, out_root: str) -> DataFrame:
+    """Write good rows to ``ledger`` and bad ones to ``quarantine`` under ``out_root``; returns the ledger as stored."""
+    classified = ingest.classify(ledger.transfers, ledger.tokens)
+    days = ["chain", "block_date"]
+    for name, rows, parts in (("ledger", ingest.good_rows(classified).repartition(*days), days), ("quarantine", ingest.bad_rows(classified), [])):
+        writer = rows.writeStream.format("parquet").partitionBy(*parts).option("path", os.path.join(out_root, name))
+        run_to_end(writer, checkpoint_path(out_root, name))
+    return ingest.read_ledger(ledger.spark, os.path.join(out_root, "ledger"))
 
 
 def closed_report_weeks(weekly: DataFrame, horizon: DataFrame, grace_seconds: int) -> DataFrame:
@@ -156,42 +158,47 @@ def run_report_on_week_close(
 
     A week is closed when the latest block time loaded is at least seven days
     plus ``grace_seconds`` after the week's Monday (weeks are UTC). Each
-    micro-batch is validated and loaded into the ledger, and its good rows
+    micro-batch is validated, and its good rows
     are merged into weekly supply and staking stores (per-batch partial sums,
     so a batch costs a scan of that batch, not of the history). Each closed
     week without a report yet gets one, built from the stores as they stand
-    then, counting the rows of that week and earlier; reports already
-    written are kept. Every step replaces what the same batch id wrote
-    before, so a replayed micro-batch changes nothing.
+    then, counting the rows of that week and earlier; reports of earlier
+    batches are kept. What a batch writes counts once, so a replayed
+    micro-batch changes nothing.
     """
     spark = ledger.spark
-    ledger_path, quarantine_path = ingest.paths(out_root)
     outbox = os.path.join(out_root, "outbox")
     horizon_path = os.path.join(out_root, "horizon")
-    supply_store = incremental.WeeklySupplyStore(spark, os.path.join(out_root, "supply"))
-    staking_store = incremental.WeeklyStakingStore(spark, os.path.join(out_root, "staking"))
+    supply_store = incremental.WeeklySupplyStore(spark, out_root)
+    staking_store = incremental.WeeklyStakingStore(spark, out_root)
     tokens = ledger.tokens
     wording = report.Wording(asset=publish.asset_name(ledger))
 
+    def messages(before: int | None = None) -> DataFrame:
+        sent = appended(spark, outbox, MESSAGES, ["report_week", "seq"])
+        return sent if before is None else sent.where(F.col("batch").cast("long") < before)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        load_id = f"stream-{batch_id:010d}"
-        ingest.load(batch, tokens, ledger_path, quarantine_path, load_id)
-        good = ingest.good_rows(ingest.classify(batch, tokens)).select(*TRANSFER_COLUMNS)
-        latest = good.agg(F.max("block_timestamp").alias("latest_block")).where(F.col("latest_block").isNotNull())
-        put(latest, horizon_path, load_id)
+        good = ingest.good_rows(ingest.classify(batch, tokens)).select(*TRANSFER_COLUMNS).persist()
+        append(good.agg(F.max("block_timestamp").alias("latest_block")), horizon_path, batch_id)
         view = ledger.with_transfers(good)
-        weekly = supply_store.merge(view, load_id)
-        table = staking_store.merge(view, load_id)
-        batch.unpersist()
-        horizon = stored(spark, horizon_path, HORIZON_SCHEMA)
-        closed = closed_report_weeks(weekly, horizon, grace_seconds)
-        if table_exists(spark, outbox):
-            done = publish.read_outbox(spark, outbox).select("report_week").distinct()
-            closed = closed.join(done, "report_week", "left_anti")
-        messages = report.report_backfill(weekly, table, vault_id, wording, report_weeks=closed)
-        publish.write_outbox(messages, outbox)
+        weekly, table = publish.materialize(supply_store.merge(view, batch_id), staking_store.merge(view, batch_id))
+        good.unpersist()
+        horizon = appended(spark, horizon_path, HORIZON_SCHEMA, [])
+        closed = closed_report_weeks(weekly, horizon, grace_seconds).join(messages(batch_id), "report_week", "left_anti")
+        append(report.report_backfill(weekly, table, vault_id, wording, report_weeks=closed).select(*REPORT_COLUMNS), outbox, batch_id)
 
     writer = ledger.transfers.writeStream.foreachBatch(on_batch)
     run_to_end(writer, checkpoint_path(out_root, "report_on_week_close"))
-    return publish.read_outbox(spark, outbox)
+    return messages().select(*REPORT_COLUMNS)
+
+
+#: Streams by the name of their job; each takes a ledger with a stream of transfers and the folder where it keeps its state.
+STREAMS = {
+    "stream_weekly_net_minted": run_weekly_net_minted,
+    "stream_weekly_stake_flows": run_weekly_stake_flows,
+    "stream_latest_supply": run_latest_supply,
+    "stream_mint_burn_watermarked": run_mint_burn_watermarked,
+    "stream_ingest_transfers": run_ingest,
+    "stream_report_on_week_close": run_report_on_week_close,
+}

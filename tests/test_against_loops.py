@@ -5,6 +5,7 @@ import math
 import os
 from collections import defaultdict
 from decimal import ROUND_DOWN, Context, Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -42,7 +43,9 @@ def assert_rows(df, expected, width, rel=1e-9):
     got = by_key(df, width)
     assert set(got) == set(expected)
     for key, row in expected.items():
-        assert len(got[key]) == len(row) and all(_equal(a, b, rel) for a, b in zip(got[key], row)), (key, got[key], row)
+        assert len(got[key]) == len(row)
+    wrong = [(key, got[key], row) for key, row in expected.items() if not all(_equal(a, b, rel) for a, b in zip(got[key], row))]
+    assert not wrong, (len(wrong), sorted(wrong, key=str)[:3])
 
 
 def tracked(transfers, tokens):
@@ -320,6 +323,96 @@ def test_peg_breaks(spark, tables):
     assert_rows(jobs.peg_breaks(spark, path), expected, 2)
 
 
+def test_supply_age(spark, tables):
+    path, transfers, tokens, _ = tables
+    now, ages = max(r["block_timestamp"] for r in transfers), (365, 90, 30, 7, 0)
+    lots, sent = defaultdict(list), defaultdict(Decimal)
+    for row, token in sorted(tracked(transfers, tokens), key=lambda both: order(both[0])):
+        if row["amount"] and row["amount"] > 0 and row["from_address"] != row["to_address"]:
+            lots[token["label"], row["to_address"]].append([row["amount"], row["block_timestamp"]])
+            sent[token["label"], row["from_address"]] += row["amount"]
+    zeros = {(t["label"], t["zero_address"]) for t in tokens}
+    amounts, holders = defaultdict(Decimal), defaultdict(set)
+    for key, received in lots.items():
+        left = sum(amount for amount, _ in received) - sent[key]
+        for amount, since in reversed(received):
+            part = min(left, amount)
+            if part <= 0 or key in zeros:
+                break
+            left -= part
+            age = next(a for a in ages if (now - since) >= dt.timedelta(days=a))
+            amounts[key[0], age] += part
+            holders[key[0], age].add(key)
+    expected = {}
+    for label in {name for name, _ in lots}:
+        total = sum(amounts[label, a] for a in ages)
+        for a in ages:
+            expected[label, a] = (amounts[label, a], len(holders[label, a]), float(amounts[label, a] / total * 100) if total else None)
+    assert_rows(jobs.supply_age(spark, path), expected, 2)
+
+
+def test_holder_payout(spark, tables):
+    path, transfers, tokens, vaults = tables
+    start, end = dt.datetime(2025, 1, 1), dt.datetime(2025, 7, 1)
+    none = {(t["label"], t["zero_address"]) for t in tokens}
+    none |= {(t["label"], v[c]) for t in tokens for v in vaults if v["chain"] == t["chain"] for c in ("vault_address", "exit_address", "reward_address")}
+    moves = defaultdict(list)
+    for row, token in tracked(plain_curated(transfers), tokens):
+        if row["amount"] and row["amount"] > 0:
+            moves[token["label"], row["to_address"]].append((row["block_timestamp"], row["amount"]))
+            moves[token["label"], row["from_address"]].append((row["block_timestamp"], -row["amount"]))
+    held = {}
+    for key, changes in moves.items():
+        balance, since, total = Decimal(0), start, Fraction(0)
+        for at, amount in [*sorted(changes), (end, Decimal(0))]:
+            until = min(max(at, start), end)
+            total += Fraction(max(balance, Decimal(0))) * ((until - since) // dt.timedelta(seconds=1))
+            balance, since = balance + amount, until
+        if total > 0 and key not in none:
+            held[key] = total
+    whole, seconds = sum(held.values()), (end - start).total_seconds()
+    expected = {key: (float(h) / seconds, Decimal(math.floor(10**12 * h / whole)) / 10**6) for key, h in held.items()}
+    assert_rows(jobs.holder_payout(spark, path), expected, 2)
+
+
+def test_token_provenance(spark, tables):
+    path, transfers, tokens, _ = tables
+    rows, expected = defaultdict(list), {}
+    for row, token in tracked(plain_curated(transfers), tokens):
+        if row["amount"] and row["amount"] > 0 and row["to_address"] != token["zero_address"]:
+            at = tuple(row[c] for c in ("block_timestamp", "block_number", "event_index"))
+            rows[token["label"]].append((at, None if row["from_address"] == token["zero_address"] else row["from_address"], row["to_address"]))
+    for label, found in rows.items():
+        reached, hops = {}, {}
+        step, changed = 0, True
+        while changed:  # the earliest arrival over at most ``step`` rows
+            step, before, changed = step + 1, dict(reached), False
+            for at, sender, receiver in found:
+                if (sender is None or (sender in before and before[sender] < at)) and (receiver not in reached or at < reached[receiver]):
+                    reached[receiver], changed = at, True
+                    hops.setdefault(receiver, step)
+        for address in {a for _, *both in found for a in both} - {None}:
+            expected[label, address] = (reached[address][0], hops[address]) if address in reached else (None, None)
+    assert_rows(jobs.token_provenance(spark, path), expected, 2)
+
+
+def test_shared_users(spark, tables):
+    path, transfers, tokens, _ = tables
+    token_of, users = {t["chain"]: t for t in tokens}, defaultdict(set)
+    for row in transfers:
+        if row["chain"] in token_of:
+            both = {row["from_address"].lower(), row["to_address"].lower()} - {token_of[row["chain"]]["zero_address"]}
+            users[row["chain"], row["contract_address"].lower()] |= both
+    expected = {}
+    for (chain, contract), found in users.items():
+        own = users.get((chain, token_of[chain]["contract_address"]), set())
+        if contract != token_of[chain]["contract_address"] and found & own:
+            everyone = set().union(*(u for (c, _), u in users.items() if c == chain))
+            share = len(found & own) / len(found)
+            expected[chain, contract] = (len(found), len(found & own), share * 100, share / (len(own) / len(everyone)))
+    assert_rows(jobs.shared_users(spark, path), expected, 2)
+
+
 @pytest.mark.parametrize(
     "raw,decimals,amount",
     [

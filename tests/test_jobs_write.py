@@ -13,7 +13,9 @@ from mintwatch.plans import incremental, jobs, publish, report, staking, supply
 from mintwatch.sources import ingest, schemas
 from mintwatch.sources.ledger import open_folder
 from mintwatch.sources.registry import RegistryError, TokenRegistry
+from mintwatch.sources.storage import RunTables
 from mintwatch.streaming import ledger_streams
+from mintwatch.streaming.feed import feed_ledger
 from tests.compare import spark_rows
 from tests.ledgers import GOLDEN, TOKENS, golden, ledger_from, transfer_row
 
@@ -51,13 +53,13 @@ def test_ingest_rules_and_idempotent_reload(spark):
     made.append(transfer_row("ethereum", later, HEX, ZERO, HEX, None, "2", index=9, inserted=base))  # arrived early
     delivery = spark.createDataFrame(made, schema=schemas.TRANSFERS)
     reg = TokenRegistry.from_frame(spark.createDataFrame(tokens, schema=schemas.TOKENS))
-    ledger_path, quarantine_path = ingest.paths(fresh("ingest"))
+    tables = RunTables(spark, "ingest")
     for _ in range(2):
-        ingest.load(delivery, reg, ledger_path, quarantine_path, "d1")
-    good = ingest.read_ledger(spark, ledger_path)
+        ingest.load(delivery, reg, tables, "d1")
+    good = ingest.read_ledger(spark, tables.path("ledger"))
     assert good.count() == 2
     assert good.columns == ingest.LEDGER_COLUMNS
-    reasons = sorted(r["reason"] for r in ingest.read_quarantine(spark, quarantine_path).collect())
+    reasons = sorted(r["reason"] for r in ingest.read_quarantine(spark, tables.path("quarantine")).collect())
     assert reasons == ["arrived_before_block", "bad_address", "bad_address", "unknown_chain"]
 
 
@@ -69,14 +71,14 @@ def test_loading_a_corrected_delivery_leaves_only_its_rows(spark):
         made = [transfer_row("ethereum", f"2024-03-{day:02d} 12:00:00", HEX, ZERO, to, "TKN", n, index=i) for i, (day, to, n) in enumerate(rows)]
         return spark.createDataFrame(made, schema=schemas.TRANSFERS)
 
-    ledger_path, quarantine_path = ingest.paths(fresh("reload"))
-    ingest.load(delivery((1, HEX, 7)), tokens, ledger_path, quarantine_path, "other")
-    ingest.load(delivery((4, HEX, 1), (5, HEX, 2), (5, "0xBAD", 3)), tokens, ledger_path, quarantine_path, "d1")
-    ingest.load(delivery((5, HEX, 4)), tokens, ledger_path, quarantine_path, "d1")
-    assert sorted(r["amount"] for r in ingest.read_ledger(spark, ledger_path).collect()) == [4, 7]
-    assert ingest.read_quarantine(spark, quarantine_path).count() == 0
-    ingest.load(delivery((5, HEX, 4)).limit(0), tokens, ledger_path, quarantine_path, "d1")
-    assert [r["amount"] for r in ingest.read_ledger(spark, ledger_path).collect()] == [7]
+    run = RunTables(spark, "reload")
+    ingest.load(delivery((1, HEX, 7)), tokens, run, "other")
+    ingest.load(delivery((4, HEX, 1), (5, HEX, 2), (5, "0xBAD", 3)), tokens, run, "d1")
+    ingest.load(delivery((5, HEX, 4)), tokens, run, "d1")
+    assert sorted(r["amount"] for r in ingest.read_ledger(spark, run.path("ledger")).collect()) == [4, 7]
+    assert ingest.read_quarantine(spark, run.path("quarantine")).count() == 0
+    ingest.load(delivery((5, HEX, 4)).limit(0), tokens, run, "d1")
+    assert [r["amount"] for r in ingest.read_ledger(spark, run.path("ledger")).collect()] == [7]
 
 
 def test_running_a_job_again_serves_one_table(spark):
@@ -85,41 +87,43 @@ def test_running_a_job_again_serves_one_table(spark):
     assert first and sorted(spark_rows(jobs.weekly_supply_table(spark, folder))) == first
 
 
-def test_a_stopped_batch_is_written_once_when_the_stream_goes_on(spark, monkeypatch):
+def test_a_stopped_batch_counts_once_when_the_stream_goes_on(spark, monkeypatch):
     folder, state = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), fresh("stopped")
-    wrote = ledger_streams.put
+    wrote = ledger_streams.append
 
     def stop_after_writing(*args):
         wrote(*args)
         raise OSError("stopped for the test")
 
-    monkeypatch.setattr(ledger_streams, "put", stop_after_writing)
+    monkeypatch.setattr(ledger_streams, "append", stop_after_writing)
     with pytest.raises(StreamingQueryException):
-        jobs.stream_weekly_net_minted(spark, folder, state)
-    monkeypatch.setattr(ledger_streams, "put", wrote)
-    got = sorted(spark_rows(jobs.stream_weekly_net_minted(spark, folder, state)))
+        ledger_streams.run_weekly_net_minted(feed_ledger(spark, folder), state)
+    monkeypatch.setattr(ledger_streams, "append", wrote)
+    got = sorted(spark_rows(ledger_streams.run_weekly_net_minted(feed_ledger(spark, folder), state)))
     assert got == sorted(spark_rows(jobs.weekly_net_minted(spark, folder)))
 
 
 def test_outbox_rewrite_replaces_only_its_week(spark):
     ledger = golden(spark)
-    out = fresh("outbox")
-    weekly = supply.weekly_supply(ledger)
-    table = staking.weekly_staking_table(ledger)
-    outbox = os.path.join(out, "outbox")
-    publish.write_outbox(report.report_backfill(weekly, table, "v1"), outbox)
-    first = sorted(spark_rows(publish.read_outbox(spark, outbox)))
-    publish.write_outbox(report.weekly_report(weekly, table, "v1"), outbox)
-    publish.write_outbox(report.weekly_report(weekly, table, "v1"), outbox)
-    again = sorted(spark_rows(publish.read_outbox(spark, outbox)))
-    assert first == again and len(again) == 28
+    weekly, table = publish.materialize(supply.weekly_supply(ledger), staking.weekly_staking_table(ledger))
+    tables = RunTables(spark, "outbox")
+    first = sorted(spark_rows(publish.write_outbox(report.report_backfill(weekly, table, "v1"), tables)))
+    changed = report.weekly_report(weekly, table, "v1").withColumn("text", F.lit("rewritten"))
+    publish.write_outbox(changed, tables)
+    again = sorted(spark_rows(publish.write_outbox(changed, tables)))
+    latest = max(row[0] for row in first)
+    assert len(again) == len(first) == 28
+    assert [row for row in again if row[0] != latest] == [row for row in first if row[0] != latest]
+    assert {row[4] for row in again if row[0] == latest} == {"rewritten"}
+    plain = spark.read.parquet(tables.path("outbox"))
+    assert sorted(spark_rows(plain.select(*schemas.REPORT_COLUMNS))) == again
+    assert f"report_week={latest}" in os.listdir(tables.path("outbox"))
 
 
 def test_weekly_thread_rerun_gives_same_result(spark):
-    ledger = golden(spark)
-    out = fresh("thread")
-    a = sorted(spark_rows(publish.weekly_thread(ledger, out, vault_id="v1")))
-    b = sorted(spark_rows(publish.weekly_thread(ledger, out, vault_id="v1")))
+    ledger, tables = golden(spark), RunTables(spark, "thread")
+    a = sorted(spark_rows(publish.weekly_thread(ledger, tables, vault_id="v1")))
+    b = sorted(spark_rows(publish.weekly_thread(ledger, tables, vault_id="v1")))
     assert a == b and len(a) == 7
 
 
@@ -203,7 +207,8 @@ def test_stream_ingest_restart_writes_no_row_twice(spark):
     ledger_streams.run_ingest(ledger.with_transfers(_recursive_feed(spark, feed)), out)
     for i, part in enumerate(rest, start=2):
         _deliver(part, feed, f"delivery-{i}")
-    good, bad = ledger_streams.run_ingest(ledger.with_transfers(_recursive_feed(spark, feed)), out)
+    good = ledger_streams.run_ingest(ledger.with_transfers(_recursive_feed(spark, feed)), out)
+    bad = ingest.read_quarantine(spark, os.path.join(out, "quarantine"))
     assert good.count() == 8 and bad.count() == 4
     assert sorted(r["amount"] for r in good.collect()) == sorted(r[11] for r in made if r[6] == ZERO)
 
