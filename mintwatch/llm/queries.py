@@ -105,6 +105,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    weights = learn(documents.join(good, "doc_id", "left"), F.col("good"))
+    # Good ids grow with the documents, so they are never broadcast; hashing them spares the texts a sort.
+    weights = learn(documents.join(good.hint("shuffle_hash"), "doc_id", "left"), F.col("good"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge(documents, weights).select(F.col("row")["doc_id"].alias("doc_id"), *counts, "base_failed", "kept", "score")
