@@ -1,13 +1,15 @@
 """Merkle trees over the sections, paragraphs and clauses of a text.
 
 Sections end at blank lines, paragraphs at line breaks and clauses at
-punctuation. Each clause is hashed, and each node above is the hash of its
+punctuation or after 64 characters, so that an edit leaves the beginning of a text
+without punctuation as it was. Each clause is hashed, and each node above is the hash of its
 children, so two texts are equal if their roots are, and an edit is located by
 following the branches that differ. The fingerprint is the tree as text: the
 root, then the clause hashes with ``,`` between clauses, ``;`` between
 paragraphs and ``/`` between sections.
 
-A null text counts as empty; all empty texts share one fingerprint.
+A null text counts as empty; all empty texts share one fingerprint. These are column
+expressions, so an empty table stays empty and no column name can clash.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECTION, PARAGRAPH, CLAUSE = r"(?<=\n\n)", r"(?<=\n)", r"(?<=[.,;:!?])"
+SECTION, PARAGRAPH, CLAUSE = r"(?<=\n\n)", r"(?<=\n)", r"(?<=[.,;:!?])|(?<=\G.{64})"
 
 
 def tree(text: Column) -> Column:
