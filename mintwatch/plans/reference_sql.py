@@ -319,7 +319,7 @@ filled AS (
 fb AS (
     SELECT vault_id, week, net_staked, rewards,
            CAST(sum(net_staked) OVER (PARTITION BY vault_id ORDER BY week) AS DECIMAL(38, 6)) AS staked
-    FROM gsup
+    FROM filled
 ),
 fy AS (
     SELECT *, CASE WHEN staked > 0 THEN CAST(rewards AS DOUBLE) / CAST(staked AS DOUBLE) END AS weekly_yield FROM fb
