@@ -15,7 +15,7 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     along with their ends, until none is left between different labels.
     """
     while not links.isEmpty():
-        both = links.union(links.select("b", "a")).distinct()
+        both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("to")).select(F.col("a").alias("from"), F.least("a", "to").alias("to"))
         step = checkpointed(least)
         a, b = step.toDF("a", "new_a"), step.toDF("b", "new_b")
