@@ -8,10 +8,11 @@ a chance equal to their weighted Jaccard similarity. Points come in rising
 order, so a text stops as soon as later ones can't change its signature.
 
 Slots are cut into bands; texts that agree on a whole band are candidates, and
-the exact similarity of their bags decides. A bucket's members are compared with
-hubs, not with each other, so work grows with the bucket, not with its square.
-The second pass only looks at texts whose classes are still apart. It also asks for
-several bands to agree, which takes close pairs out of the crowd.
+the exact similarity of their bags decides. First the members of a bucket are compared
+with its hub, which joins most copies with one comparison each. Where a bucket then
+still holds several classes, all its members of different classes are compared, in
+blocks, so every candidate is settled. Only members outside the bucket's largest class
+meet all others, so work grows with the bucket, unless most of it is in other classes.
 
 Texts are long, so they are fetched only for pairs that agree in enough slots. With 20
 bands of 4 slots, a pair of similarity 0.8 shares a band with a chance of 0.99997 and
@@ -32,8 +33,10 @@ from mintwatch.llm.components import merge_classes
 from mintwatch.llm.frames import checkpointed
 from mintwatch.llm.words import mix, shingles, slices, text_bytes
 
-#: How many neighbouring bands must agree, in each pass.
-PASSES = ((1,), (1, 2, 4))
+#: Members of a bucket are compared in blocks of about this many.
+BLOCK = 512
+#: About how many runs of words are paired at once, which bounds memory.
+PAIRED = 1 << 19
 #: A pair stays if it agrees in this many standard deviations fewer slots than expected.
 SLACK = 4.5
 
@@ -102,9 +105,14 @@ def _sketch(bands: int, rows: int) -> callable:
     return run
 
 
+def _enough(similarity: float, slots: int) -> float:
+    """In how many slots a pair of this similarity agrees at least."""
+    return slots * similarity - SLACK * (slots * similarity * (1 - similarity)) ** 0.5
+
+
 def _promising(similarity: float, slots: int) -> callable:
     """Keep the pairs whose signatures, one byte for each slot, agree often enough."""
-    enough = slots * similarity - SLACK * (slots * similarity * (1 - similarity)) ** 0.5
+    enough = _enough(similarity, slots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,6 +122,48 @@ def _promising(similarity: float, slots: int) -> callable:
     return run
 
 
+def bag_overlaps(a: tuple[np.ndarray, np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Weighted Jaccard similarity of every text of ``a`` with every text of ``b``."""
+    order = np.argsort(b[1])
+    owner, hashes, weight = (part[order] for part in b)
+    start, end = np.searchsorted(hashes, a[1]), np.searchsorted(hashes, a[1], side="right")
+    met = end - start
+    at_a = np.repeat(np.arange(len(met)), met)
+    at_b = np.arange(len(at_a)) + np.repeat(start - np.cumsum(met) + met, met)
+    shared = np.bincount(a[0][at_a] * shape[1] + owner[at_b], np.minimum(a[2][at_a], weight[at_b]), shape[0] * shape[1]).reshape(shape)
+    return shared / (np.bincount(a[0], a[2], shape[0])[:, None] + np.bincount(owner, weight, shape[1]) - shared)
+
+
+def _compare_blocks(similarity: float, slots: int) -> callable:
+    """The labels of all similar texts among the ``members`` and ``others`` of each row, where they differ."""
+    enough = _enough(similarity, slots)
+
+    def links(members: pa.StructArray, others: pa.StructArray) -> Iterator[pa.RecordBatch]:
+        marks = [text_bytes(side.field("marks"))[0].reshape(-1, slots) for side in (members, others)]
+        labels = pa.concat_arrays([members.field("label"), others.field("label")]).dictionary_encode().indices.to_numpy()
+        apart = labels[: len(members), None] != labels[None, len(members) :]
+        hopeful = apart & (np.count_nonzero(marks[0][:, None] == marks[1][None], axis=2) >= enough)
+        members, others = (side.take(pa.array(np.flatnonzero(hopeful.any(axis=axis)))) for side, axis in ((members, 1), (others, 0)))
+        hopeful = hopeful[hopeful.any(axis=1)][:, hopeful.any(axis=0)]
+        if not len(members):
+            return
+        bag = bags(*text_bytes(members.field("text")))
+        step = max(1, PAIRED // len(bag[0]))
+        for at in range(0, len(others), step):
+            some = others.slice(at, step)
+            alike = bag_overlaps(bag, bags(*text_bytes(some.field("text"))), (len(members), len(some))) >= similarity
+            at_a, at_b = np.nonzero(alike & hopeful[:, at : at + step])
+            yield pa.RecordBatch.from_arrays([members.field("label").take(pa.array(at_a)), some.field("label").take(pa.array(at_b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [(side.values, side.offsets.to_pylist()) for side in (batch.column("members"), batch.column("others"))]
+            for row in range(len(batch)):
+                yield from links(*(values.slice(edges[row], edges[row + 1] - edges[row]) for values, edges in sides))
+
+    return run
+
+
 def _compare(similarity: float) -> callable:
     """Keep the pairs whose bags are similar enough."""
 
@@ -131,33 +181,40 @@ def _texts(documents: DataFrame, text: str) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), F.unhex(F.md5(value.cast("binary"))).alias("node"), value.alias("text"))
 
 
-def _hub_pairs(crowd: DataFrame, widths: tuple[int, ...], central: bool) -> DataFrame:
-    """Members of each bucket with its hubs, where their labels differ.
+def _members(crowd: DataFrame, *columns: str) -> DataFrame:
+    """One row for each text and bucket that it shares with another text."""
+    return crowd.select("node", "label", *columns, F.explode(F.array_compact("buckets")).alias("bucket"))
 
-    A central hub is the member with the most company in all its buckets, which is
-    the text that the others were copied from. Otherwise up to four members are, picked by hash.
-    """
-    together = F.array_compact(F.concat(*(_joint(width) for width in widths)))
-    members = crowd.select("node", "label", "company", F.explode(together).alias("bucket"))
-    orders = [-F.col("company")] if central else [F.xxhash64("bucket", "node"), F.xxhash64("node", "bucket")]
-    ranked = [F.struct(order.alias("order"), "node", "label") for order in orders]
-    picks = [F.min(one) for one in ranked] + ([] if central else [F.max(one) for one in ranked])
-    hubs = members.groupBy("bucket").agg(F.array(*picks).alias("hubs"), F.min("label").alias("least"), F.max("label").alias("most"))
-    met = members.join(hubs.where("least != most").select("bucket", F.explode("hubs").alias("hub")), "bucket").where("label != hub.label")
+
+def _hub_pairs(crowd: DataFrame) -> DataFrame:
+    """Members of each bucket with its hub: the one with the most company in all its buckets, which is the text that the others were copied from."""
+    members = _members(crowd, "company")
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node", "label")).alias("hub"))
+    met = members.join(hubs, "bucket").where("label != hub.label")
     a, b = F.struct("node", "label"), F.struct("hub.node", "hub.label")
     pairs = met.select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y")).distinct()
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
 
 
-def _joint(width: int) -> Column:
-    """One bucket for each run of ``width`` neighbouring bands; null where one of the bands is."""
-    bands = F.size("buckets")
-
-    def bucket(first: Column) -> Column:
-        parts = [F.get("buckets", (first + step) % bands) for step in range(width)]
-        return F.when(F.forall(F.array(*parts), lambda part: part.isNotNull()), F.xxhash64(*parts))
+def _blocks(crowd: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``members`` and ``others`` in which all texts of a bucket meet that have different labels.
 
-    return F.transform(F.sequence(F.lit(0), bands - 1), bucket)
+    Texts with the most common label of a bucket don't need to meet each other, so only the others meet every member.
+    """
+    members = _members(crowd, "marks")
+    labels = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = labels.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks = [F.ceil(n / BLOCK).cast("int") for n in (F.col("n"), F.col("n") - F.col("main.n"))]
+    mixed = mixed.select("bucket", F.col("main.label").alias("main"), blocks[0].alias("rows"), blocks[1].alias("columns"))
+    row, column = (F.pmod(F.xxhash64("node"), n).cast("int") for n in ("rows", "columns"))
+    cell = lambda row, column, other: F.struct(row.alias("row"), column.alias("column"), F.lit(other).alias("other"))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda at: cell(row, at, False))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda at: cell(at, column, True))
+    places = F.when(F.col("label") == F.col("main"), as_member).otherwise(F.concat(as_member, as_other))
+    placed = members.join(mixed, "bucket").select("node", "label", "marks", "bucket", F.explode(places).alias("cell"))
+    placed = placed.join(known, "node").select("bucket", "cell", F.struct("label", "marks", "text").alias("one"))
+    sides = (F.collect_list(F.when(F.col("cell.other") == other, F.col("one"))).alias(name) for name, other in (("members", False), ("others", True)))
+    return placed.groupBy("bucket", "cell.row", "cell.column").agg(*sides).select("members", "others")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -178,12 +235,12 @@ def text_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     crowd = checkpointed(nodes.drop("buckets").join(shared.select("node", "company", places.alias("buckets")), "node"))
     known = checkpointed(texts.drop("doc").join(crowd.select("node", "pick"), ["node", "pick"]).dropDuplicates(["node", "pick"]).select("node", "text"))
     classes = crowd.select("node", F.col("node").alias("label"))
-    for turn, widths in enumerate(PASSES):
-        labelled = crowd.join(classes, "node") if turn else crowd.withColumn("label", F.col("node"))
-        pairs = _with_both(_hub_pairs(labelled, widths, central=not turn), crowd.select("node", "marks"), "marks")
-        pairs = checkpointed(pairs.mapInArrow(_promising(similarity, bands * rows), _PAIR_TYPE))
-        alike = _with_both(pairs, known, "text").mapInArrow(_compare(similarity), _PAIR_TYPE)
-        classes = merge_classes(classes, checkpointed(alike.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))))
+    met = _with_both(_hub_pairs(crowd.withColumn("label", F.col("node"))), crowd.select("node", "marks"), "marks")
+    pairs = checkpointed(met.mapInArrow(_promising(similarity, bands * rows), _PAIR_TYPE))
+    alike = _with_both(pairs, known, "text").mapInArrow(_compare(similarity), _PAIR_TYPE)
+    classes = merge_classes(classes, checkpointed(alike.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))))
+    rest = _blocks(crowd.join(classes, "node"), known).mapInArrow(_compare_blocks(similarity, bands * rows), "a binary, b binary")
+    classes = merge_classes(classes, checkpointed(rest.distinct()))
     first = texts.groupBy("node").agg(F.min("doc").alias("first"))
     return first.join(classes, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
 

@@ -79,16 +79,18 @@ def test_near_copies_share_the_least_id(documents, texts):
     assert sorted(kept) == sorted(set(groups.values()))
 
 
-def test_close_pairs_are_found_in_a_crowd_of_similar_texts(spark):
+@pytest.mark.parametrize(("variants", "changes", "copied", "classes"), [(150, 4, 1, 50), (300, 3, 4, 20)])
+def test_close_pairs_are_found_in_a_crowd_of_similar_texts(spark, variants, changes, copied, classes):
     """Made-up variants of one text, too different from each other to be copies, each with one close copy."""
     draw, base = random.Random(5), [f"base{i}" for i in range(200)]
     texts = []
-    for i in range(150):
+    for i in range(variants):
         own = list(base)
-        for at in draw.sample(range(200), 4):
+        for at in draw.sample(range(200), changes):
             own[at] = f"own{i}"
         copy = list(own)
-        copy[draw.randrange(200)] = "copy"
+        for at in draw.sample(range(200), copied):
+            copy[at] = "copy"
         texts += [" ".join(own), " ".join(copy)]
     runs = [{tuple(w[i : i + 5]) for i in range(196)} for w in map(str.split, texts)]
     least = list(range(len(texts)))
@@ -100,7 +102,7 @@ def test_close_pairs_are_found_in_a_crowd_of_similar_texts(spark):
     got = {r["doc_id"]: r["group"] for r in near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert all(got[i] == got[i + 1] for i in range(0, len(texts), 2))
     assert all(least[group] == least[i] for i, group in got.items())
-    assert len(set(least)) > 50
+    assert len(set(least)) > classes
 
 
 def test_lines_match_a_comparison_of_all_pairs(documents, texts):
