@@ -99,10 +99,12 @@ def test_close_pairs_are_found_in_a_crowd_of_similar_texts(spark, variants, chan
             if least[i] != least[j] and len(a & runs[j]) >= 0.8 * len(a | runs[j]):
                 low, high = sorted((least[i], least[j]))
                 least = [low if x == high else x for x in least]
-    got = {r["doc_id"]: r["group"] for r in near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group"] for r in near_copy_groups(documents).collect()}
     assert all(got[i] == got[i + 1] for i in range(0, len(texts), 2))
     assert all(least[group] == least[i] for i, group in got.items())
     assert len(set(least)) > classes
+    assert sorted(r["doc_id"] for r in drop_near_copies(documents).collect()) == sorted(set(least))
 
 
 def test_lines_match_a_comparison_of_all_pairs(documents, texts):
