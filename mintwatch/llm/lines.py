@@ -7,13 +7,16 @@ Words of a line are ordered by rarity. Matching lines then share two neighbourin
 words near the start of that order: a word that only one of the lines has parts
 at most two such pairs. So only the first pairs (the prefix) are indexed, as many
 as can be parted and one more. A pair of words is far rarer than either word, also
-where a few thousand words make up all texts. Where lines meet on a pair, the
-length filter and the positional filter bound their overlap. Each line also has 64
-parity bits, one for each slot of its words; every word that only one line has turns
-one bit, so lines with too many different bits can't match. What is left is verified
-on the whole sets. Lines that share a pair are first compared with the
-earliest of them, which settles large groups of variants with one comparison each.
-Only lines that this leaves open are compared with the rest.
+where a few thousand words make up all texts. Lines and their pairs are dealt out once,
+by pair, and only pairs that different lines share are kept. Where lines meet on one,
+the length filter bounds their overlap. Each line also has 64 parity bits, one for each
+slot of its words; every word that only one line has turns one bit, so lines with too
+many different bits can't match. What is left is verified on the whole sets.
+
+To remove lines, those that share a pair are first compared with the earliest of them,
+which settles large groups of variants with one comparison each. Only lines that this
+leaves open are compared with the rest. To count links, all lines that share a pair are
+compared, so the work grows with the square of a group of variants.
 
 Rarity comes from word counts over all lines in a table of fixed size. It only
 affects speed.
@@ -24,7 +27,7 @@ as one document, and rows without an id come last. Lines without words stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.llm.frames import checkpointed, packed, with_text
@@ -60,63 +63,69 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _order(side: str) -> Column:
-    return F.struct(*(F.col(f"{side}.{c}") for c in ("doc", "at", "line")))
+def _entries(texts: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """Each line under its own number, with ``info`` about it, and under every pair of its prefix, without."""
+    split = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    n = F.size("words")
+    parted = F.floor(n * (2 - 2 * similarity) + 1e-9).cast("int")
+    pairs = F.zip_with(F.slice("words", F.lit(1), parted + 1), F.slice("words", F.lit(2), parted + 1), lambda a, b: F.xxhash64(a, b))
+    pairs = F.when(n >= 4, pairs).otherwise(F.array().cast("array<long>"))
+    lines = split.select("doc", "key", "at", _ordered(F.col("line"), rarity).alias("words"))
+    lines = lines.select("doc", "key", "at", F.xxhash64("words").alias("line"), n.alias("n"), _parity(F.col("words")).alias("bits"), F.array_append(pairs, F.lit(None)).alias("pairs"))
+    lines = lines.select("doc", "key", "at", "line", "n", "bits", F.explode_outer("pairs").alias("pair"))
+    info = F.when(F.col("pair").isNull(), F.struct("doc", "key", "at", "n", "bits"))
+    lines = lines.where("pair is not null or n > 0")  # a filter on n alone would move down and split every line twice
+    return lines.select(F.coalesce("pair", "line").alias("spot"), "line", info.alias("info"))
 
 
-def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, links: bool = False) -> DataFrame:
     """One row per line with words: ``key`` and ``doc`` of its document, ``at``, and whether it is ``later`` than a match.
 
+    ``line`` is the same number for all lines of the same words. With ``links``, every two matching sets of words are
+    found, and ``n_links`` is how many others match; without, only what it takes to know which lines are later.
     ``similarity`` is 0.8 or more; below that, short lines can match without sharing a pair of neighbouring words.
     """
     if not 0.8 <= similarity <= 1:
         raise ValueError(f"similarity must be from 0.8 to 1, not {similarity}")
     texts = _keyed(documents, doc_id, text).select("doc", "key", "text")
     rarity = _rarity(texts)
-    split = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    n = F.size("words")
-    parted = F.floor(n * (2 - 2 * similarity) + 1e-9).cast("int")
-    pairs = F.zip_with(F.slice("words", F.lit(1), parted + 1), F.slice("words", F.lit(2), parted + 1), lambda a, b: F.xxhash64(a, b))
-    lines = checkpointed(
-        split.select("doc", "key", "at", _ordered(F.col("line"), rarity).alias("words"))
-        .select("doc", "key", "at", F.xxhash64("words").alias("line"), n.alias("n"), _parity(F.col("words")).alias("bits"), F.when(n >= 4, pairs).alias("prefix"))
-    ).where("n > 0")  # a filter before it would split every line twice
-    different = lines.groupBy("line").agg(F.min(F.struct("doc", "key", "at", "n", "prefix")).alias("first"))
-    every = different.select("line", "first.doc", "first.at", "first.n", F.posexplode("first.prefix").alias("pos", "pair"))
-    shared = every.groupBy("pair").agg(F.count("*").alias("lines")).where("lines > 1").select("pair")
-    index = checkpointed(every.join(shared, "pair"))
+    spot = Window.partitionBy("spot")
+    entries = _entries(texts, rarity, similarity).withColumn("shared", F.min("line").over(spot) < F.max("line").over(spot))
+    entries = checkpointed(entries.where("shared or info is not null").select("spot", "line", "info").distinct())
+    lines = entries.where("info is not null").select("line", "info.*")
     first = checkpointed(lines.groupBy("line").agg(F.min(F.struct("doc", "key", "at")).alias("first"), F.min("n").alias("n"), F.min("bits").alias("bits")))
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Lines that meet on a pair and may overlap enough, by their lengths and by where they meet."""
-        a, b = later.alias("a"), earlier.alias("b")
-        enough = (F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9
-        most = F.least("a.pos", "b.pos") + F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-        met = a.join(b, (F.col("a.pair") == F.col("b.pair")) & (_order("b") < _order("a")) & (F.least("a.n", "b.n") >= enough) & (most >= enough))
-        return met.select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct()
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Lines whose whole sets match the earlier one of their pair."""
-        a, b = first.select("line", F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), first.select(F.col("line").alias("earlier"), "n", "bits")
-        apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits")))
-        near = apart <= (F.col("n_a") + F.col("n")) * ((1 - similarity) / (1 + similarity)) + 1e-9
-        pairs = checkpointed(pairs.join(a, "line").join(b, "earlier").where(near).select("line", "earlier"))
-        ids = pairs.select("line").union(pairs.select("earlier")).distinct()
+    members = entries.where("info is null").select("spot", "line").join(first.select("line", F.struct("first.doc", "first.at", "line", "n", "bits").alias("one")), "line").select("spot", "one")
+
+    def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs of a ``line`` and an ``earlier`` one that meet on a pair of words and whose whole sets match."""
+        a, b = later.select("spot", F.col("one").alias("a")), earlier.select("spot", F.col("one").alias("b"))
+        total = F.col("a.n") + F.col("b.n")
+        near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total * ((1 - similarity) / (1 + similarity)) + 1e-9
+        near &= F.least("a.n", "b.n") >= total * (similarity / (1 + similarity)) - 1e-9
+        met = a.join(b, "spot").where((F.col("b") < F.col("a")) & near)
+        pairs = checkpointed(met.select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
+        ids = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
         wanted = first.join(ids, "line").groupBy("first.key").agg(F.collect_set("first.at").alias("ats"))
         read = texts.select("key", "text").join(wanted, "key").select(F.split("text", "\n").alias("lines"), "ats")
         sets = read.select(F.explode(F.transform("ats", lambda at: F.get("lines", at))).alias("line")).select(_ordered(F.col("line"), rarity).alias("words"))
         sets = checkpointed(sets.select(F.xxhash64("words").alias("id"), "words").dropDuplicates(["id"]))
         both = pairs.join(sets.toDF("line", "a"), "line").join(sets.toDF("earlier", "b"), "earlier")
         common = F.size(F.array_intersect("a", "b"))
-        return both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("line").distinct()
-
-    hubs = index.groupBy("pair").agg(F.min(F.struct("doc", "at", "line", "n", "pos")).alias("hub")).select("pair", "hub.*")
-    settled = checkpointed(verified(candidates(index, hubs)))
-    others = verified(candidates(index.join(settled, "line", "left_anti"), index))
-    matched = settled.union(others).withColumn("matched", F.lit(True))
-    return lines.join(first.select("line", "first"), "line").join(matched, "line", "left").select(
-        "doc", "key", "at", (F.coalesce("matched", F.lit(False)) | (F.struct("doc", "key", "at") > F.col("first"))).alias("later")
-    )
+        return checkpointed(both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("line", "earlier"))
+
+    if links:
+        found = matches(members, members)
+        ends = found.select(F.explode(F.array("line", "earlier")).alias("line")).groupBy("line").agg(F.count("*").alias("n_links"))
+        matched = found.select("line").distinct()
+    else:
+        settled = matches(members, members.groupBy("spot").agg(F.min("one").alias("one"))).select("line").distinct()
+        rest = members.join(settled.select(F.col("line").alias("done")), F.col("one.line") == F.col("done"), "left_anti")
+        matched = settled.union(matches(rest, members).select("line").distinct())
+    known = first.select("line", "first").join(matched.withColumn("matched", F.lit(True)), "line", "left")
+    later = F.coalesce("matched", F.lit(False)) | (F.struct("doc", "key", "at") > F.col("first"))
+    if not links:
+        return lines.join(known, "line").select("doc", "key", "at", "line", later.alias("later"))
+    return lines.join(known.join(ends, "line", "left"), "line").select("doc", "key", "at", "line", later.alias("later"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
