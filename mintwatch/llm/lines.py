@@ -148,9 +148,19 @@ def _without(text: Column, gone: Column) -> Column:
 
 
 def document_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
-    """Per document: its id, ``n_lines`` with words, ``n_removed`` and the numbers of the ``removed`` lines."""
-    matches = line_matches(documents, doc_id=doc_id, text=text, similarity=similarity).groupBy("key").agg(
-        F.size(F.collect_set("at")).cast("long").alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("later"), F.col("at")))).alias("removed")
+    """Per document: its id, ``n_lines`` with words, ``n_removed`` and the numbers of the ``removed`` lines, and what its lines match.
+
+    ``classes`` has a number for each line with words, in order, equal where the sets of words are.
+    ``n_links`` adds up how many other classes match each of the lines.
+    """
+    matches = line_matches(documents, doc_id=doc_id, text=text, similarity=similarity, links=True)
+    matches = matches.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("at", "line", "later", "n_links"))).alias("lines")).select(
+        "key",
+        F.size("lines").cast("long").alias("n_lines"),
+        F.transform(F.filter("lines", lambda line: line["later"]), lambda line: line["at"]).alias("removed"),
+        F.col("lines.line").alias("classes"),
+        F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_links"]).alias("n_links"),
     ).withColumn("n_removed", F.size("removed").cast("long"))
     rows = _keyed(documents, doc_id, text).select(F.col("row")[doc_id].alias(doc_id), "key").join(matches, "key", "left")
-    return rows.select(doc_id, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_removed")), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_removed", "n_links")]
+    return rows.select(doc_id, *counts[:2], F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.coalesce("classes", F.array().cast("array<long>")).alias("classes"), counts[2])

@@ -84,7 +84,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its number of lines and the lines (from 0) that match an earlier one."""
+    """Every document with its number of lines, the lines (from 0) that match an earlier one, and the classes and links of its lines."""
     from mintwatch.llm.lines import document_lines
 
     return document_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))

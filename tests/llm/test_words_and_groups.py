@@ -122,6 +122,21 @@ def test_lines_match_a_comparison_of_all_pairs(documents, texts):
     assert {r["doc_id"]: r["text"] for r in drop_later_lines(documents).collect()}[0] == texts[0]
 
 
+def test_every_link_between_different_lines_is_counted(spark):
+    """Made-up variants of one line: most match each other, not only the first."""
+    draw, base = random.Random(7), [f"base{i}" for i in range(30)]
+    lines = [" ".join(f"own{i}" if at in changed else word for at, word in enumerate(base)) for i in range(40) for changed in [draw.sample(range(30), i % 4)]]
+    rows = [(i, f"{line}\n...\nalone{i}") for i, line in enumerate(lines)] + [(40, lines[3].upper()), (41, None)]
+    sets = {frozenset(words(line)) for line in lines}
+    got = {r["doc_id"]: r for r in document_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, line in enumerate(lines):
+        own = set(words(line))
+        assert got[i]["n_links"] == sum(own != other and len(own & other) >= 0.8 * len(own | other) for other in sets)
+        assert len(got[i]["classes"]) == got[i]["n_lines"] == 2
+    assert got[40]["classes"] == got[3]["classes"][:1] and got[40]["n_links"] == got[3]["n_links"] > 10
+    assert (got[41]["classes"], got[41]["n_links"]) == ([], 0)
+
+
 def test_a_shared_passage_stays_in_the_first_document_only(spark):
     passage = prose(0, 30) + ". " + prose(30, 30) + "."
     rows = [(1, f"Own start here. {passage} Own end."), (2, f"Other start. {passage.upper()} Other end."), (3, None), (4, "short. text."), (5, passage + " | next")]
