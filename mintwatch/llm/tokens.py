@@ -59,11 +59,15 @@ class BytePairEncoder:
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Last tokens of all prefixes of ``piece``, given those of its first ``len(last)``."""
-        last = list(last)
+        last, ids, known = list(last), self.ids.get, self._fits.get
         for end in range(len(last) + 1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(piece[start:end])
-                if token is not None and self.fits(last[start - 1] if start else -1, token):
+                token = ids(piece[start:end])
+                if token is None:
+                    continue
+                before = last[start - 1] if start else -1
+                fits = known((before, token))
+                if fits or (fits is None and self.fits(before, token)):
                     last.append(token)
                     break
         return last
