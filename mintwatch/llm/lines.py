@@ -7,11 +7,14 @@ Words of a line are ordered by rarity. Matching lines then share two neighbourin
 words near the start of that order: a word that only one of the lines has parts
 at most two such pairs. So only the first pairs (the prefix) are indexed, as many
 as can be parted and one more. A pair of words is far rarer than either word, also
-where a few thousand words make up all texts. Lines and their pairs are dealt out once,
-by pair, and only pairs that different lines share are kept. Where lines meet on one,
-the length filter bounds their overlap. Each line also has 64 parity bits, one for each
-slot of its words; every word that only one line has turns one bit, so lines with too
-many different bits can't match. What is left is verified on the whole sets.
+where a few thousand words make up all texts.
+
+Equal lines are first gathered, and one of each is kept with its pairs. These are dealt out
+by pair in ``PARTS`` parts, one after the other, so that only a part of the index is on
+disk at a time. Where lines meet on a pair, the length filter bounds their overlap. Each line
+also has 128 parity bits, one for each slot of its words; every word that only one line has
+turns one bit, so lines with too many different bits can't match. Unlike lines are told apart
+by this before they are written anywhere. What is left is verified on the whole sets.
 
 To remove lines, those that share a pair are first compared with the earliest of them,
 which settles large groups of variants with one comparison each. Only lines that this
@@ -27,14 +30,20 @@ as one document, and rows without an id come last. Lines without words stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintwatch.llm.frames import checkpointed, packed, with_text
 
 SLOT_BITS = 16
+#: In how many parts the index of word pairs is dealt out. More take less disk and more time.
+PARTS = 4
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def _rarity(texts: DataFrame) -> Column:
@@ -57,25 +66,40 @@ def _ordered(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(words, lambda word: F.get(rarity, _slot(word)).bitwiseOR(F.shiftrightunsigned(word, 8))))
 
 
-def _parity(words: Column) -> Column:
-    """One bit for each of 64 slots: whether the number of words in it is odd."""
-    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+def _parity(words: Column, counts: Callable[[Column], Column]) -> Column:
+    """One bit for each of 64 slots: whether the number of words in it that count is odd; ``counts`` gives 1 or 0."""
+    bit = lambda word: F.call_function("shiftleft", counts(word), word.bitwiseAND(63).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _entries(texts: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """Each line under its own number, with ``info`` about it, and under every pair of its prefix, without."""
-    split = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    n = F.size("words")
+def _lines(texts: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """Every line with words, whether an equal one is earlier (``again``), and for one of each its ``own`` data with the pairs of its prefix."""
+    split = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.col("text").rlike(_IN_WORD))
+    n, words = F.size("words"), F.col("words")
     parted = F.floor(n * (2 - 2 * similarity) + 1e-9).cast("int")
     pairs = F.zip_with(F.slice("words", F.lit(1), parted + 1), F.slice("words", F.lit(2), parted + 1), lambda a, b: F.xxhash64(a, b))
     pairs = F.when(n >= 4, pairs).otherwise(F.array().cast("array<long>"))
-    lines = split.select("doc", "key", "at", _ordered(F.col("line"), rarity).alias("words"))
-    lines = lines.select("doc", "key", "at", F.xxhash64("words").alias("line"), n.alias("n"), _parity(F.col("words")).alias("bits"), F.array_append(pairs, F.lit(None)).alias("pairs"))
-    lines = lines.select("doc", "key", "at", "line", "n", "bits", F.explode_outer("pairs").alias("pair"))
-    info = F.when(F.col("pair").isNull(), F.struct("doc", "key", "at", "n", "bits"))
-    lines = lines.where("pair is not null or n > 0")  # a filter on n alone would move down and split every line twice
-    return lines.select(F.coalesce("pair", "line").alias("spot"), "line", info.alias("info"))
+    bits, half = _parity(words, lambda word: F.lit(1).cast("long")), _parity(words, lambda word: F.shiftright(word, 6).bitwiseAND(1))
+    lines = split.select("doc", "key", "at", _ordered(F.col("text"), rarity).alias("words"))
+    lines = lines.select("doc", "key", "at", F.xxhash64("words").alias("line"), F.struct(n.alias("n"), bits.alias("bits"), half.alias("half"), pairs.alias("pairs")).alias("own"))
+    equal = Window.partitionBy("line").orderBy("doc", "key", "at")
+    lines = lines.withColumns({"again": F.rank().over(equal) > 1, "copy": F.row_number().over(equal)})
+    return lines.select("line", "doc", "key", "at", "again", F.when(F.col("copy") == 1, F.col("own")).alias("own"))
+
+
+def _members(index: DataFrame, part: int) -> DataFrame:
+    """The lines of ``index`` under each of their pairs that belong to this part."""
+    pairs = F.filter("own.pairs", lambda pair: F.pmod(pair, F.lit(PARTS)) == part)
+    return index.select(F.explode(pairs).alias("spot"), F.struct("doc", "at", "line", "own.n", "own.bits", "own.half", "open").alias("one"))
+
+
+def _near(a: Column, b: Column, similarity: float) -> Column:
+    """Whether b is earlier, a still open, and the numbers of words and the parity bits allow a match."""
+    total = a["n"] + b["n"]
+    half = a["half"].bitwiseXOR(b["half"])
+    turned = F.bit_count(half) + F.bit_count(a["bits"].bitwiseXOR(b["bits"]).bitwiseXOR(half))
+    most = F.when(a["open"], total * ((1 - similarity) / (1 + similarity)) + 1e-9).otherwise(-1.0)  # one condition on both, so that both sides of a join are dealt out once
+    return (turned <= most) & (F.least(a["n"], b["n"]) >= total * (similarity / (1 + similarity)) - 1e-9) & (b < a)
 
 
 def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, links: bool = False) -> DataFrame:
@@ -89,23 +113,25 @@ def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "t
         raise ValueError(f"similarity must be from 0.8 to 1, not {similarity}")
     texts = _keyed(documents, doc_id, text).select("doc", "key", "text")
     rarity = _rarity(texts)
-    spot = Window.partitionBy("spot")
-    entries = _entries(texts, rarity, similarity).withColumn("shared", F.min("line").over(spot) < F.max("line").over(spot))
-    entries = checkpointed(entries.where("shared or info is not null").select("spot", "line", "info").distinct())
-    lines = entries.where("info is not null").select("line", "info.*")
-    first = checkpointed(lines.groupBy("line").agg(F.min(F.struct("doc", "key", "at")).alias("first"), F.min("n").alias("n"), F.min("bits").alias("bits")))
-    members = entries.where("info is null").select("spot", "line").join(first.select("line", F.struct("first.doc", "first.at", "line", "n", "bits").alias("one")), "line").select("spot", "one")
-
-    def matches(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs of a ``line`` and an ``earlier`` one that meet on a pair of words and whose whole sets match."""
-        a, b = later.select("spot", F.col("one").alias("a")), earlier.select("spot", F.col("one").alias("b"))
-        total = F.col("a.n") + F.col("b.n")
-        near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total * ((1 - similarity) / (1 + similarity)) + 1e-9
-        near &= F.least("a.n", "b.n") >= total * (similarity / (1 + similarity)) - 1e-9
-        met = a.join(b, "spot").where((F.col("b") < F.col("a")) & near)
-        pairs = checkpointed(met.select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct())
+    lines = checkpointed(_lines(texts, rarity, similarity))
+    index = lines.where("own is not null").withColumn("open", F.lit(True))
+
+    def with_earliest(part: int) -> DataFrame:
+        """Each line and the earliest of those that share a pair with it."""
+        return _members(index, part).select(F.col("one").alias("a"), F.min("one").over(Window.partitionBy("spot")).alias("b"))
+
+    def with_all(part: int) -> DataFrame:
+        """Each two lines that share a pair."""
+        members = _members(index, part)
+        return members.withColumnRenamed("one", "a").join(members.withColumnRenamed("one", "b"), "spot")
+
+    def matches(meetings: Callable[[int], DataFrame]) -> DataFrame:
+        """Pairs of a ``line`` and an ``earlier`` one that meet and whose whole sets match."""
+        met = [meetings(part).where(_near(F.col("a"), F.col("b"), similarity)) for part in range(PARTS)]
+        met = [checkpointed(pairs.select(F.col("a.line").alias("line"), F.col("b.line").alias("earlier")).distinct()) for pairs in met]
+        pairs = checkpointed(reduce(DataFrame.union, met).distinct())
         ids = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
-        wanted = first.join(ids, "line").groupBy("first.key").agg(F.collect_set("first.at").alias("ats"))
+        wanted = index.select("line", "key", "at").join(ids, "line").groupBy("key").agg(F.collect_set("at").alias("ats"))
         read = texts.select("key", "text").join(wanted, "key").select(F.split("text", "\n").alias("lines"), "ats")
         sets = read.select(F.explode(F.transform("ats", lambda at: F.get("lines", at))).alias("line")).select(_ordered(F.col("line"), rarity).alias("words"))
         sets = checkpointed(sets.select(F.xxhash64("words").alias("id"), "words").dropDuplicates(["id"]))
@@ -114,18 +140,16 @@ def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "t
         return checkpointed(both.where(common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9).select("line", "earlier"))
 
     if links:
-        found = matches(members, members)
+        found = matches(with_all)
         ends = found.select(F.explode(F.array("line", "earlier")).alias("line")).groupBy("line").agg(F.count("*").alias("n_links"))
         matched = found.select("line").distinct()
     else:
-        settled = matches(members, members.groupBy("spot").agg(F.min("one").alias("one"))).select("line").distinct()
-        rest = members.join(settled.select(F.col("line").alias("done")), F.col("one.line") == F.col("done"), "left_anti")
-        matched = settled.union(matches(rest, members).select("line").distinct())
-    known = first.select("line", "first").join(matched.withColumn("matched", F.lit(True)), "line", "left")
-    later = F.coalesce("matched", F.lit(False)) | (F.struct("doc", "key", "at") > F.col("first"))
-    if not links:
-        return lines.join(known, "line").select("doc", "key", "at", "line", later.alias("later"))
-    return lines.join(known.join(ends, "line", "left"), "line").select("doc", "key", "at", "line", later.alias("later"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        settled = matches(with_earliest).select("line").distinct()
+        index = checkpointed(index.drop("open").join(settled.withColumn("settled", F.lit(True)), "line", "left").withColumn("open", F.col("settled").isNull()))
+        matched = settled.union(matches(with_all).select("line").distinct())
+    known = lines.select("line", "doc", "key", "at", "again").join(matched.withColumn("matched", F.lit(True)), "line", "left")
+    known = known.select("doc", "key", "at", "line", (F.col("again") | F.col("matched").isNotNull()).alias("later"))
+    return known.join(ends, "line", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0))) if links else known
 
 
 def _keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
