@@ -83,7 +83,7 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", texts_
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance[F.col("lang")] * 1_000_000).dropDuplicates()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in set(names):
                 grams, n = np.unique(_grams(batch.column("text").filter(pa.array(names == name)))[0], return_counts=True)
@@ -117,8 +117,13 @@ def identify(documents: DataFrame, model: LanguageModel, *, text: str = "text")
     """
     names, bits, name_bits = model
 
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The text as a column of its own, taken from ``row`` here so that it is sent once."""
+        row = batch.column("row")
+        return pa.RecordBatch.from_arrays([row, row.field(text).fill_null(""), batch.column("letters")], ["row", "text", "letters"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(map(with_text, batches), "text", 1 << 20):
             grams, offsets = _grams(batch.column("text"))
             total = np.tile(name_bits, (len(batch), 1))
             full = np.flatnonzero(np.diff(offsets) > 0)
@@ -142,7 +147,7 @@ def identify(documents: DataFrame, model: LanguageModel, *, text: str = "text")
     kind = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbol_bits")).schema
     if not names:
         return rows.select("row", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbol_bits"))
-    return rows.mapInArrow(score, kind).withColumn("score", F.when(F.col("lang_pred") == "und", 0.0).otherwise(F.col("score")))
+    return rows.select("row", "letters").mapInArrow(score, kind).withColumn("score", F.when(F.col("lang_pred") == "und", 0.0).otherwise(F.col("score")))
 
 
 def usual_bits(labelled: DataFrame, *, text: str = "text", lang: str = "lang", share: float = 0.999, slack: float = 1.25) -> Column:

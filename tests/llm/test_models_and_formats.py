@@ -91,6 +91,17 @@ def test_languages_of_held_out_texts(spark, documents):
     assert [tuple(r) for r in odd] == [("und", 0.0)]
 
 
+def test_texts_are_sent_once_to_find_their_language(spark):
+    """Made-up texts; the input of the Python step has the row, and no second copy of the text."""
+    texts = spark.createDataFrame([("wa wo wi", "x"), ("ka ko ki", "y"), (None, "x")], "text string, lang string").coalesce(1)
+    found = identify(texts, learn(texts))
+    plan = found._jdf.queryExecution().optimizedPlan()
+    while "MapInArrow" not in plan.nodeName():
+        plan = plan.children().head()
+    assert [plan.children().head().output().apply(i).name() for i in range(plan.children().head().output().size())] == ["row", "letters"]
+    assert [r["lang_pred"] for r in found.collect()] == ["x", "y", "und"]
+
+
 def test_a_language_of_many_copies_is_learned(spark):
     # Made up: ten languages with 5,000 copies of one text each.
     texts = spark.createDataFrame([(f"l{i}", f"{chr(97 + i) * 3} {chr(107 + i)}o " * 5) for i in range(10)], "lang string, text string")
