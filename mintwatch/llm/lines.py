@@ -3,11 +3,12 @@
 A line is the set of its words. Two lines match if their sets have a Jaccard
 similarity of at least ``similarity``; every line with an earlier match goes.
 
-Words of a line are ordered by rarity. Matching lines then share two neighbouring
-words near the start of that order: a word that only one of the lines has parts
-at most two such pairs. So only the first pairs (the prefix) are indexed, as many
-as can be parted and one more. A pair of words is far rarer than either word, also
-where a few thousand words make up all texts.
+Words of a line are ordered by length, longest first, as long words are mostly rare.
+Matching lines then share two neighbouring words near the start of that order: a word
+that only one of the lines has parts at most two such pairs. So only the first pairs
+(the prefix) are indexed, as many as can be parted and one more. A pair of words is far
+rarer than either word, also where a few thousand words make up all texts. The order only
+affects speed, and a word alone decides its place, so no counts of words are needed.
 
 Equal lines are first gathered, and one of each is kept with its pairs. These are dealt out
 by pair in ``PARTS`` parts, one after the other, so that only a part of the index is on
@@ -21,9 +22,6 @@ which settles large groups of variants with one comparison each. Only lines that
 leaves open are compared with the rest. To count links, all lines that share a pair are
 compared, so the work grows with the square of a group of variants.
 
-Rarity comes from word counts over all lines in a table of fixed size. It only
-affects speed.
-
 Lines are ordered by document id, then position. Rows equal in id and text count
 as one document, and rows without an id come last. Lines without words stay.
 """
@@ -38,7 +36,6 @@ from pyspark.sql import functions as F
 
 from mintwatch.llm.frames import checkpointed, packed, with_text
 
-SLOT_BITS = 16
 #: In how many parts the index of word pairs is dealt out. More take less disk and more time.
 PARTS = 4
 
@@ -46,24 +43,11 @@ _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _IN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
-def _rarity(texts: DataFrame) -> Column:
-    """How common the words of each slot are, on a logarithmic scale, as a constant array; words are taken between spaces here."""
-    words = texts.select(F.explode(F.split(F.lower("text"), " ")).alias("word"))
-    slots = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.floor(F.log2(F.count("*"))).alias("class"))
-    classes = ["0"] * (1 << SLOT_BITS)
-    for slot, kind in slots.collect():
-        classes[slot] = str(kind << 56)
-    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
-
-
-def _slot(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 64 - SLOT_BITS).cast("int")
-
-
-def _ordered(line: Column, rarity: Column) -> Column:
-    """The different words of a line as numbers, rarest first."""
-    words = F.array_distinct(F.transform(F.array_remove(F.split(F.lower(line), _GAP), ""), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.transform(words, lambda word: F.get(rarity, _slot(word)).bitwiseOR(F.shiftrightunsigned(word, 8))))
+def _ordered(line: Column) -> Column:
+    """The different words of a line as numbers, longest first."""
+    shortness = lambda word: F.shiftleft((127 - F.least(F.octet_length(word), F.lit(127))).cast("long"), 56)
+    numbers = F.transform(F.array_remove(F.split(F.lower(line), _GAP), ""), lambda word: shortness(word).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8)))
+    return F.sort_array(F.array_distinct(numbers))
 
 
 def _parity(words: Column, counts: Callable[[Column], Column]) -> Column:
@@ -72,7 +56,7 @@ def _parity(words: Column, counts: Callable[[Column], Column]) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _lines(texts: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+def _lines(texts: DataFrame, similarity: float) -> DataFrame:
     """Every line with words, whether an equal one is earlier (``again``), and for one of each its ``own`` data with the pairs of its prefix."""
     split = texts.select("doc", "key", F.posexplode(F.split("text", "\n")).alias("at", "text")).where(F.col("text").rlike(_IN_WORD))
     n, words = F.size("words"), F.col("words")
@@ -80,7 +64,7 @@ def _lines(texts: DataFrame, rarity: Column, similarity: float) -> DataFrame:
     pairs = F.zip_with(F.slice("words", F.lit(1), parted + 1), F.slice("words", F.lit(2), parted + 1), lambda a, b: F.xxhash64(a, b))
     pairs = F.when(n >= 4, pairs).otherwise(F.array().cast("array<long>"))
     bits, half = _parity(words, lambda word: F.lit(1).cast("long")), _parity(words, lambda word: F.shiftright(word, 6).bitwiseAND(1))
-    lines = split.select("doc", "key", "at", _ordered(F.col("text"), rarity).alias("words"))
+    lines = split.select("doc", "key", "at", _ordered(F.col("text")).alias("words"))
     lines = lines.select("doc", "key", "at", F.xxhash64("words").alias("line"), F.struct(n.alias("n"), bits.alias("bits"), half.alias("half"), pairs.alias("pairs")).alias("own"))
     equal = Window.partitionBy("line").orderBy("doc", "key", "at")
     lines = lines.withColumns({"again": F.rank().over(equal) > 1, "copy": F.row_number().over(equal)})
@@ -112,8 +96,7 @@ def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     if not 0.8 <= similarity <= 1:
         raise ValueError(f"similarity must be from 0.8 to 1, not {similarity}")
     texts = _keyed(documents, doc_id, text).select("doc", "key", "text")
-    rarity = _rarity(texts)
-    lines = checkpointed(_lines(texts, rarity, similarity))
+    lines = checkpointed(_lines(texts, similarity))
     index = lines.where("own is not null").withColumn("open", F.lit(True))
 
     def with_earliest(part: int) -> DataFrame:
@@ -132,8 +115,8 @@ def line_matches(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "t
         pairs = checkpointed(reduce(DataFrame.union, met).distinct())
         ids = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
         wanted = index.select("line", "key", "at").join(ids, "line").groupBy("key").agg(F.collect_set("at").alias("ats"))
-        read = texts.select("key", "text").join(wanted, "key").select(F.split("text", "\n").alias("lines"), "ats")
-        sets = read.select(F.explode(F.transform("ats", lambda at: F.get("lines", at))).alias("line")).select(_ordered(F.col("line"), rarity).alias("words"))
+        read = texts.select("key", "text").join(wanted, "key")
+        sets = read.select(F.explode(_lines_at(F.col("text"), F.col("ats"))).alias("line")).select(_ordered(F.col("line")).alias("words"))
         sets = checkpointed(sets.select(F.xxhash64("words").alias("id"), "words").dropDuplicates(["id"]))
         both = pairs.join(sets.toDF("line", "a"), "line").join(sets.toDF("earlier", "b"), "earlier")
         common = F.size(F.array_intersect("a", "b"))
@@ -164,11 +147,15 @@ def drop_later_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str
     return with_text(rows, documents.columns, F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(_without(F.col("text"), F.col("gone"))))
 
 
+def _lines_at(text: Column, places: Column) -> Column:
+    """The lines of a text with these numbers; the text is split once, not for each of them."""
+    return F.flatten(F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(places, lambda at: F.get(lines, at))))
+
+
 def _without(text: Column, gone: Column) -> Column:
     """Text without the lines of these numbers."""
-    lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), gone)
+    return F.array_join(_lines_at(text, kept), "\n")
 
 
 def document_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:

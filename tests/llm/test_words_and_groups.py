@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintwatch.llm.leaks import mark_leaks, remove_leaks
-from mintwatch.llm.lines import PARTS, _keyed, _lines, _members, _near, _rarity, document_lines, drop_later_lines
+from mintwatch.llm.lines import PARTS, _keyed, _lines, _members, _near, document_lines, drop_later_lines
 from mintwatch.llm.near_copies import drop_near_copies, near_copy_groups
 from mintwatch.llm.passages import remove_repeated_passages
 
@@ -145,13 +145,19 @@ def test_long_unlike_lines_that_share_word_pairs_are_not_kept_as_pairs(spark):
     draw = random.Random(3)
     rows = [(i, " ".join(f"word{at}" for at in draw.sample(range(600), 150))) for i in range(300)]
     texts = _keyed(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
-    index = _lines(texts, _rarity(texts), 0.8).where("own is not null").withColumn("open", F.lit(True))
+    index = _lines(texts, 0.8).where("own is not null").withColumn("open", F.lit(True))
     entries = reduce(DataFrame.union, [_members(index, part) for part in range(PARTS)]).localCheckpoint()
     met = entries.toDF("spot", "a").join(entries.toDF("spot", "b"), "spot").where("a.line != b.line")
     assert met.count() > 1000
     assert met.where(_near(F.col("a"), F.col("b"), 0.8)).count() == 0
 
 
+def test_plans_for_lines_hold_no_table_of_words(spark):
+    """Every plan stays in the driver's memory for a while, and one with a large constant many times over."""
+    texts = _keyed(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), "doc_id", "text")
+    assert len(_lines(texts, 0.8)._jdf.queryExecution().toString()) < 100_000
+
+
 def test_a_shared_passage_stays_in_the_first_document_only(spark):
     passage = prose(0, 30) + ". " + prose(30, 30) + "."
     rows = [(1, f"Own start here. {passage} Own end."), (2, f"Other start. {passage.upper()} Other end."), (3, None), (4, "short. text."), (5, passage + " | next")]
