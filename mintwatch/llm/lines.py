@@ -144,7 +144,8 @@ def drop_later_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str
     """The documents without lines that match an earlier one; a text may become empty."""
     later = line_matches(documents, doc_id=doc_id, text=text, similarity=similarity).where("later").groupBy("key").agg(F.collect_set("at").alias("gone"))
     rows = _keyed(documents, doc_id, text).join(later, "key", "left")
-    return with_text(rows, documents.columns, F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(_without(F.col("text"), F.col("gone"))))
+    done = rows.select("row", F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(_without(F.col("text"), F.col("gone"))).alias("text"))
+    return with_text(done, documents.columns, F.col("text"))  # the length is taken from the finished text
 
 
 def _lines_at(text: Column, places: Column) -> Column:
