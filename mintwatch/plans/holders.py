holder_concentration_history: shuffle the balances of all weeks once

Symptom: holder_concentration_history shuffled 1.7 times what it read, most of it balances repeated for every week they were held.
Evidence: over 0.11 GB of transfers, 3.4 million weekly balances were shuffled to count equal ones (37 MB) and again to rank them (73 MB), then read once more and sorted for the largest 100.
Fix: equal balances are counted before they get a row for each week, so those rows are shuffled only to be ranked; the next week of each address comes from the window that sums its balance; only the ranges of balances that the largest 100 reach into are read for the top shares.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 614 s, shuffle 1.84 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 671 -> 377 MB; at 6 GB of input CPU 4851 -> 2155 s, shuffle 9.43 -> 5.85 GB, spill 2.38 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 166 -> 32 s, peak JVM execution memory of a task 1309 -> 472 MB; with hot keys, at 1 GB of input CPU 931 -> 567 s, shuffle 1.60 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 638 -> 344 MB.

@@ -108,39 +108,48 @@ def holder_concentration(balances: DataFrame, small: int = 10, large: int = 100)
 def holder_concentration_history(ledger: Ledger, small: int = 10, large: int = 100) -> DataFrame:
     """``label, week, holders, held, top10_share_pct, top100_share_pct, gini`` at the end of every week.
 
-    Balances carry through weeks in which an address moved nothing. Equal
-    balances of a week are counted once. The Gini coefficient needs each
-    balance's place in the order of all of them: balances are dealt by their
-    number of digits and first three digits, counted inside such a bucket, and
-    the buckets before are added, so no task sorts a whole week.
+    Balances carry through weeks in which an address moved nothing. Addresses
+    with the same balance over the same weeks are counted once. The Gini coefficient
+    needs each balance's place in the order of all of them: balances are dealt by
+    their number of digits and first three digits, counted inside such a bucket, and
+    the buckets above are added, so no task sorts a whole week. For the shares only
+    the buckets that the ``large`` largest balances reach into are ranked.
     """
-    (history,) = materialize(holder_balance_history(ledger))
-    last = history.agg(F.max("week")).scalar()
     following = F.lead("week").over(Window.partitionBy("label", "address").orderBy("week"))
-    spans = history.withColumn("until", F.coalesce(F.date_sub(following, 7), last)).where("balance > 0")
-    every_week = F.sequence("week", "until", F.expr("INTERVAL 7 DAYS"))
-    counts = spans.select("label", F.explode(every_week).alias("week"), "balance").groupBy("label", "week", "balance").agg(F.count("*").alias("n"))
-
+    history = holder_balance_history(ledger).withColumn("following", following)
+    (spans,) = materialize(history.groupBy("label", "week", "following", "balance").agg(F.count("*").alias("n")))
+    last = spans.agg(F.max("week")).scalar()
     digits = (F.col("balance") * 1_000_000).cast("decimal(38,0)").cast("string")
-    bucket = F.struct(F.length(digits).alias("length"), F.left(digits, F.lit(3)).alias("first"))
-    within = Window.partitionBy("label", "week", "bucket").orderBy("balance")
-    placed = counts.withColumn("bucket", bucket).withColumn("upto", F.sum("n").over(within))
-    value, places = F.col("balance").cast("double"), F.col("n") * (F.col("upto") - F.col("n")) + F.col("n") * (F.col("n") + 1) / 2
+    bucket = F.length(digits) * 1000 + F.left(digits, F.lit(3)).cast("int")
+    until = F.coalesce(F.date_sub("following", 7), last)
+    held_in = spans.where("balance > 0").withColumn("bucket", bucket).select(
+        "label", F.explode(F.sequence("week", until, F.expr("INTERVAL 7 DAYS"))).alias("week"), "bucket", "balance", "n"
+    )
+
+    before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = held_in.withColumn("before", before(Window.partitionBy("label", "week", "bucket").orderBy(F.desc("balance"))))
+    value, places = F.col("balance").cast("double"), F.col("n") * F.col("before") + F.col("n") * (F.col("n") + 1) / 2
     buckets = placed.groupBy("label", "week", "bucket").agg(
         F.sum("n").alias("n"), F.sum(F.col("balance") * F.col("n")).cast(AMOUNT).alias("held"), F.sum(value * places).alias("placed")
     )
-    below = F.coalesce(F.sum("n").over(Window.partitionBy("label", "week").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    weekly = buckets.withColumn("placed", F.col("placed") + below * F.col("held").cast("double")).groupBy("label", "week").agg(
-        F.sum("n").alias("holders"), F.sum("held").cast(AMOUNT).alias("held"), F.sum("placed").alias("placed")
+    above = buckets.withColumn("above", before(Window.partitionBy("label", "week").orderBy(F.desc("bucket"))))
+    (weekly,) = materialize(
+        above.groupBy("label", "week").agg(
+            F.sum("n").alias("holders"),
+            F.sum("held").cast(AMOUNT).alias("held"),
+            F.sum(F.col("placed") + F.col("above") * F.col("held").cast("double")).alias("placed"),
+            F.min(F.when(F.col("above") < large, F.col("bucket"))).alias("lowest"),
+        )
     )
 
     largest = Window.partitionBy("label", "week").orderBy(F.desc("balance"))
-    top = counts.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= large)
-    top = top.withColumn("before", F.sum("n").over(largest) - F.col("n"))
+    # One row for each label and week, however many holders there are.
+    reached = held_in.join(F.broadcast(weekly.select("label", "week", "lowest")), ["label", "week"]).where("bucket >= lowest")
+    top = reached.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= large).withColumn("before", before(largest))
     share = lambda k: F.sum(F.col("balance") * F.greatest(F.least(F.col("n"), k - F.col("before")), F.lit(0)))
     tops = top.groupBy("label", "week").agg(share(small).alias("small"), share(large).alias("large"))
 
-    weeks = history.groupBy("label").agg(F.min("week").alias("first")).select("label", F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    weeks = spans.groupBy("label").agg(F.min("week").alias("first")).select("label", F.explode(F.sequence("first", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
     n, held = F.col("holders"), F.col("held").cast("double")
     return weeks.join(weekly, ["label", "week"], "left").join(tops, ["label", "week"], "left").select(
         "label",
@@ -149,7 +158,7 @@ def holder_concentration_history(ledger: Ledger, small: int = 10, large: int = 1
         F.coalesce("held", F.lit(0)).cast(AMOUNT).alias("held"),
         share_pct(F.col("small"), F.col("held")).alias(f"top{small}_share_pct"),
         share_pct(F.col("large"), F.col("held")).alias(f"top{large}_share_pct"),
-        F.round(2 * F.col("placed") / (n * held) - (n + 1) / n, 6).alias("gini"),
+        F.round((n + 1) / n - 2 * F.col("placed") / (n * held), 6).alias("gini"),
     )
 
 

@@ -9,11 +9,11 @@ from fractions import Fraction
 
 import pytest
 
-from mintwatch.plans import jobs
+from mintwatch.plans import holders, jobs
 from mintwatch.plans.curation import amount_from_digits, curated
 from mintwatch.sources import schemas
 from tests.compare import _equal, _norm
-from tests.ledgers import transfer_row
+from tests.ledgers import ledger_from, transfer_row
 
 FOLDERS = ["odd", "sf0.001"]
 EPOCH = dt.datetime(1970, 1, 1)
@@ -250,6 +250,20 @@ def test_holder_concentration_history(spark, tables):
     assert_rows(jobs.holder_concentration_history(spark, path), expected, 2)
 
 
+def test_holder_concentration_history_counts_each_of_many_equal_balances(spark):
+    mint = lambda day, to, amount: ("ethereum", f"2024-01-{day:02d} 12:00:00", "tok_ethereum", "zero", to, "TKN", amount)
+    # Made-up holders: three get the same balance in different weeks, one amount is missing and one balance is spent.
+    rows = [mint(1, "a", "10"), mint(1, "b", "4"), mint(2, "c", "4"), mint(9, "d", "4"), mint(9, "e", "0.000001"), mint(9, "f", None)]
+    rows += [mint(1, "g", "7"), ("ethereum", "2024-01-16 12:00:00", "tok_ethereum", "g", "zero", "TKN", "7")]
+    got = holders.holder_concentration_history(ledger_from(spark, rows), small=1, large=3).orderBy("week").collect()
+    for row, balances in zip(got, ([10, 7, 4, 4], [10, 7, 4, 4, 4, 1e-6], [10, 4, 4, 4, 1e-6]), strict=True):
+        n, held = len(balances), sum(balances)
+        assert (row["holders"], float(row["held"])) == (n, pytest.approx(held))
+        assert (row["top1_share_pct"], row["top3_share_pct"]) == pytest.approx((balances[0] / held * 100, sum(balances[:3]) / held * 100))
+        gini = 2 * sum(i * x for i, x in enumerate(reversed(balances), start=1)) / (n * held) - (n + 1) / n
+        assert row["gini"] == pytest.approx(gini, abs=1e-6)
+
+
 def priced(transfers, tokens):
     for row, token in tracked(transfers, tokens):
         if row["amount"] and row["amount"] > 0 and row["amount_usd"] is not None and math.isfinite(row["amount_usd"]):

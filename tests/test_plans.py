@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from mintwatch.plans import jobs
+from mintwatch.plans import holders, jobs
 
 WEEKLY_JOBS = [
     "weekly_supply",
@@ -70,3 +70,17 @@ def test_lookalike_symbols_use_arrow_batches_only(spark, folder):
     plan = final_plan(jobs.lookalike_tokens(spark, folder))
     assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" in plan
+
+
+def test_balances_of_all_weeks_are_shuffled_once(spark, folder, monkeypatch):
+    plans, materialize = [], holders.materialize
+
+    def seen(*frames):
+        plans.extend(final_plan(f) for f in frames)
+        return materialize(*frames)
+
+    monkeypatch.setattr(holders, "materialize", seen)
+    plans.append(final_plan(jobs.holder_concentration_history(spark, folder)))
+    # From the totals of a bucket down to where each balance gets a row for every week.
+    below = [re.search(r"HashAggregate\(keys=\[label#\d+, week#\d+, bucket#\d+\](.*?)Generate explode\(sequence", plan, re.DOTALL) for plan in plans]
+    assert [len(re.findall(r"(?<!Reused)Exchange hashpartitioning", found[1])) for found in below if found] == [1]
