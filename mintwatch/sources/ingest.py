@@ -86,8 +86,8 @@ def bad_rows(classified: DataFrame) -> DataFrame:
 def load(delivery: DataFrame, tokens: TokenRegistry, tables: RunTables, load_id: str) -> None:
     """Validate one delivery and write it; loading the same ``load_id`` again replaces it."""
     classified = classify(delivery, tokens)
-    tables.replace(good_rows(classified), f"ledger/load={load_id}", ["chain", "block_date"])
-    tables.replace(bad_rows(classified), f"quarantine/load={load_id}")
+    tables.replace(good_rows(classified), f"ledger/load={load_id}", ["chain", "block_date"], reopen=False)
+    tables.replace(bad_rows(classified), f"quarantine/load={load_id}", reopen=False)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -81,6 +81,19 @@ def test_loading_a_corrected_delivery_leaves_only_its_rows(spark):
     assert [r["amount"] for r in ingest.read_ledger(spark, run.path("ledger")).collect()] == [7]
 
 
+def test_a_load_does_not_list_the_folders_it_wrote(spark):
+    tokens = TokenRegistry.from_frame(spark.createDataFrame([("ethereum", HEX, "@ethereum", ZERO, "TKN", 18)], schema=schemas.TOKENS))
+    start = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+    # Made-up mints on more days than Spark lists without a job of its own.
+    made = [transfer_row("ethereum", start + dt.timedelta(days=i), HEX, ZERO, HEX, "TKN", "1", index=i) for i in range(40)]
+    run, listings = RunTables(spark, "listed"), spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    before = listings.getCount()
+    ingest.load(spark.createDataFrame(made, schema=schemas.TRANSFERS), tokens, run, "d1")
+    assert listings.getCount() == before
+    assert ingest.read_ledger(spark, run.path("ledger")).count() == 40
+    assert listings.getCount() == before + 1
+
+
 def test_running_a_job_again_serves_one_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     first = sorted(spark_rows(jobs.weekly_supply_table(spark, folder)))
